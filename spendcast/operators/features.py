@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendcast.functions.dates import calendar_features
-from spendcast.session import checkpoint_root
+from spendcast.operators.ranking import global_positions
 
 OBSERVED_FEATURES = ["day_of_week", "week_of_year", "month", "avg_target", "max_target",
                      "min_target", "count_records", "lag_1", "rolling_3_mean"]
@@ -146,28 +146,10 @@ def dense_features(panel: DataFrame, lags=(1, 2, 3), windows=(3, 6)) -> DataFram
 
 def rank_as_text(keys: DataFrame, key: str = "customer_id", out: str = "cust_enc",
                  partitions: int | None = None) -> DataFrame:
-    """0-based rank of each distinct key when keys are compared as decimal text.
-
-    Keys are range-partitioned on their text and numbered in order inside each
-    range; a range's offset is the number of keys in all earlier ranges. The
-    numbered keys are checkpointed so that both uses see the same ranges, and
-    only one count per range ever reaches a single task.
-    """
-    spark = keys.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """0-based rank of each distinct key when keys are compared as decimal text."""
     distinct = keys.select(F.col(key), F.col(key).cast("string").alias("_text")).distinct()
-    part = F.spark_partition_id().cast("bigint")
-    numbered = (distinct.repartitionByRange(n, "_text")
-                .sortWithinPartitions("_text")
-                .select(key, part.alias("_part"),
-                        (F.monotonically_increasing_id() - F.shiftleft(part, 33)).alias("_pos")))
-    checkpoint_root(spark)
-    numbered = numbered.checkpoint(eager=True)
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_part")
-            .select(F.col(key), (F.col("_offset") + F.col("_pos")).cast("bigint").alias(out)))
+    ranked = global_positions(distinct, "_text", out, partitions)
+    return ranked.select(F.col(key), F.col(out).cast("bigint"))
 
 
 def label_encoding(dense: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def nan_to_null(col: str | F.Column) -> F.Column:
 def parse_ok(col: str = "features") -> F.Column:
     """The text holds one complete JSON object."""
     text = F.col(col)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & F.trim(text).endswith("}"), F.lit(False))
+    return F.coalesce(F.from_json(text, "map<string,string>").isNotNull()
+                      & F.trim(text).startswith("{") & F.trim(text).endswith("}"), F.lit(False))
 
 
 def feature_keys(log: DataFrame, col: str = "features") -> list[str]:
@@ -43,7 +44,7 @@ def feature_keys(log: DataFrame, col: str = "features") -> list[str]:
     a number. Only key names reach the driver.
     """
     keys = [r[0] for r in (log.where(parse_ok(col))
-                           .select(F.explode(F.json_object_keys(col)).alias("k"))
+                           .select(F.explode(F.map_keys(F.from_json(col, "map<string,string>"))).alias("k"))
                            .distinct().collect())]
     if not keys:
         return []
