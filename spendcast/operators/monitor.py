@@ -135,23 +135,29 @@ def detect_drift(current: DataFrame, previous: DataFrame, threshold: float = DRI
             .withColumn("status", F.lit("DRIFT DETECTED")))
 
 
+def alert_candidates(stats: DataFrame, max_std: float = MAX_STD, lo: float = MEAN_LO,
+                     hi: float = MEAN_HI) -> DataFrame:
+    """Both alert kinds for every customer, with ``active`` telling whether it fires."""
+    vol_msg = F.format_string("customer %d: prediction deviation %.2f exceeds %.2f",
+                              F.col("customer_id"), F.col("std_prediction"), F.lit(max_std))
+    sus_msg = F.format_string("customer %d: mean prediction %.2f outside [%.2f, %.2f]",
+                              F.col("customer_id"), F.col("mean_prediction"), F.lit(lo), F.lit(hi))
+    vol = F.struct(F.lit("volatility").alias("alert_type"), F.col("std_prediction").alias("value"),
+                   vol_msg.alias("message"),
+                   F.coalesce(F.col("std_prediction") > max_std, F.lit(False)).alias("active"))
+    sus = F.struct(F.lit("suspicious_mean").alias("alert_type"), F.col("mean_prediction").alias("value"),
+                   sus_msg.alias("message"),
+                   F.coalesce((F.col("mean_prediction") > hi) | (F.col("mean_prediction") < lo),
+                              F.lit(False)).alias("active"))
+    return stats.select("customer_id", F.explode(F.array(vol, sus)).alias("a")).select(
+        "customer_id", "a.alert_type", "a.value", "a.message", "a.active")
+
+
 def prediction_alerts(stats: DataFrame, max_std: float = MAX_STD, lo: float = MEAN_LO,
                       hi: float = MEAN_HI) -> DataFrame:
     """A volatility alert when the deviation exceeds ``max_std``; a suspicious-mean alert
     when the mean is above ``hi`` or below ``lo``. Both can fire; NULLs fire nothing."""
-    vol = F.when(F.col("std_prediction") > max_std,
-                 F.struct(F.lit("volatility").alias("alert_type"), F.col("std_prediction").alias("value")))
-    sus = F.when((F.col("mean_prediction") > hi) | (F.col("mean_prediction") < lo),
-                 F.struct(F.lit("suspicious_mean").alias("alert_type"),
-                          F.col("mean_prediction").alias("value")))
-    alerts = stats.select("customer_id", F.explode(F.array_compact(F.array(vol, sus))).alias("a"))
-    message = F.when(
-        F.col("a.alert_type") == "volatility",
-        F.format_string("customer %d: prediction deviation %.2f exceeds %.2f",
-                        F.col("customer_id"), F.col("a.value"), F.lit(max_std))
-    ).otherwise(F.format_string("customer %d: mean prediction %.2f outside [%.2f, %.2f]",
-                                F.col("customer_id"), F.col("a.value"), F.lit(lo), F.lit(hi)))
-    return alerts.select("customer_id", "a.alert_type", "a.value", message.alias("message"))
+    return alert_candidates(stats, max_std, lo, hi).where("active").drop("active")
 
 
 def with_run_day(log: DataFrame, col: str = "logged_at") -> DataFrame:
