@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from spendcast.operators import learners
 from spendcast.operators.features import BOOSTED_GLOBAL_FEATURES, DENSE_FEATURES, OBSERVED_FEATURES
+from spendcast.session import ship_package
 
 MISSING = -1.0e12  # stands for a missing value in tree features; below any real value
 
@@ -63,6 +64,7 @@ def _row(cid, status, n_train=None, n_test=None, mse=None, lo=None, hi=None, col
 def _grouped_fit(features: DataFrame, fit_one, key: str = "customer_id") -> DataFrame:
     cols = [key, "invoice_month", "target"] + [c for c in features.columns
                                                if c not in (key, "invoice_month", "target")]
+    ship_package(features.sparkSession)
     spread = features.select(*cols).repartition(fit_partitions(features), key)
     return spread.groupBy(key).applyInPandas(fit_one, RESULT_SCHEMA)
 
@@ -142,6 +144,7 @@ def local_linear(features: DataFrame, feature_cols=OBSERVED_FEATURES, min_rows:
         return pd.DataFrame([{"customer_id": int(pdf["customer_id"].iloc[0]), "n_rows": len(pdf),
                               "train_mse": float(np.mean((y - fitted) ** 2)), "coefficients": coef.tolist()}])
 
+    ship_package(features.sparkSession)
     spread = features.select("customer_id", "target", *cols).repartition(fit_partitions(features), "customer_id")
     return spread.groupBy("customer_id").applyInPandas(fit_one, schema)
 
@@ -209,6 +212,7 @@ def score_local(requests: DataFrame, models: DataFrame, feature_cols=OBSERVED_FE
     are split into several groups, each receiving a copy of the model.
     """
     cols = list(feature_cols)
+    ship_package(requests.sparkSession)
     counts = requests.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     salts = counts.select("customer_id", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_group))
                           .cast("int").alias("_salts"))

@@ -8,8 +8,10 @@ fresh temporary folder.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -63,3 +65,28 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
     base = checkpoint_root(spark).rstrip("/")
     return f"{base}/spendcast-runs/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, as ``--py-files`` would.
+
+    Grouped fits and scoring run package code in Python workers; the package's
+    own source files are zipped once per application and added to the context.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="spendcast-pyfiles-"), "spendcast.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
