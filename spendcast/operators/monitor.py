@@ -37,22 +37,22 @@ def parse_ok(col: str = "features") -> F.Column:
                       & F.trim(text).startswith("{") & F.trim(text).endswith("}"), F.lit(False))
 
 
+# A JSON number as text: the value text of a key holding a number.
+JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
 def feature_keys(log: DataFrame, col: str = "features") -> list[str]:
     """Keys whose value is a JSON number in at least one record, in feature order.
 
-    Two small aggregates: the distinct keys, then which of them ever parse as
-    a number. Only key names reach the driver.
+    One aggregate over the log: the distinct keys whose value text is a
+    number. Only key names reach the driver.
     """
-    keys = [r[0] for r in (log.where(parse_ok(col))
-                           .select(F.explode(F.map_keys(F.from_json(col, "map<string,string>"))).alias("k"))
-                           .distinct().collect())]
-    if not keys:
-        return []
-    schema = T.StructType([T.StructField(k, T.DoubleType()) for k in keys])
-    parsed = log.where(parse_ok(col)).select(F.from_json(col, schema).alias("j"))
-    counts = parsed.agg(*[F.count(nan_to_null(F.col("j").getField(k))).alias(f"c{i}")
-                          for i, k in enumerate(keys)]).first()
-    numeric = [k for i, k in enumerate(keys) if counts[f"c{i}"] > 0]
+    text = F.trim(F.col(col))
+    entries = (log.where(text.startswith("{") & text.endswith("}"))
+               .select(F.explode(F.from_json(col, "map<string,string>")).alias("k", "v"))
+               .where(F.col("v").rlike(JSON_NUMBER))
+               .select("k").distinct())
+    numeric = [r[0] for r in entries.collect()]
     known = [k for k in OBSERVED_FEATURES if k in numeric]
     return known + sorted(k for k in numeric if k not in OBSERVED_FEATURES)
 
@@ -66,8 +66,10 @@ def flatten_features(log: DataFrame, keys: list[str] | None = None, col: str = "
     if not keys:
         return log.select(*base)
     schema = T.StructType([T.StructField(k, T.DoubleType()) for k in keys])
-    j = F.when(parse_ok(col), F.from_json(F.col(col), schema))
-    return log.select(*base, *[nan_to_null(j.getField(k)).alias(f"feat_{k}") for k in keys])
+    parsed = log.select(*base, F.from_json(F.col(col), schema).alias("_j"))
+    j = F.when(F.col("parse_ok"), F.col("_j"))
+    return parsed.select(*[F.col(c) for c in parsed.columns if c != "_j"],
+                         *[nan_to_null(j.getField(k)).alias(f"feat_{k}") for k in keys])
 
 
 def numeric_columns(parsed: DataFrame) -> list[str]:
