@@ -158,18 +158,30 @@ def assemble(df: DataFrame, cols, missing: float | None = 0.0, out: str = "featu
     return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(typed)
 
 
-def sized(df: DataFrame, rows_per_partition: int = 200_000) -> DataFrame:
-    """Repartition to one partition per ``rows_per_partition`` rows (one count job)."""
+def sized(df: DataFrame, rows_per_partition: int = 200_000, min_rows_per_partition: int = 1_000) -> DataFrame:
+    """Repartition for an iterative fit (one count job).
+
+    One partition per ``rows_per_partition`` rows, but never fewer than the
+    cluster's cores while each partition still holds ``min_rows_per_partition``
+    rows: tree fits are CPU-bound per level, so a small table on one partition
+    leaves every other core idle.
+    """
     n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(math.ceil(n / rows_per_partition), min(cores, n // min_rows_per_partition), 1)
+    return df.repartition(parts)
 
 
 def global_forest(train: DataFrame, feature_cols=OBSERVED_FEATURES, n_trees: int = 300, max_depth: int = 8,
-                  seed: int = 42, max_bins: int = 32):
-    """MLlib random forest over all customers' rows; every feature a candidate at every split."""
+                  seed: int = 42, max_bins: int = 32, max_memory_mb: int = 64):
+    """MLlib random forest over all customers' rows; every feature a candidate at every split.
+
+    ``max_memory_mb`` bounds each task's split-statistics buffer; several tasks
+    share one executor heap, so it stays well below MLlib's default.
+    """
     data = sized(assemble(train, feature_cols).select("features", F.col("target").alias("label"))).cache()
     rf = RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all",
-                               subsamplingRate=1.0, bootstrap=True, maxBins=max_bins, maxMemoryInMB=1024,
+                               subsamplingRate=1.0, bootstrap=True, maxBins=max_bins, maxMemoryInMB=max_memory_mb,
                                cacheNodeIds=True)
     model = rf.fit(data)
     data.unpersist()
@@ -178,13 +190,13 @@ def global_forest(train: DataFrame, feature_cols=OBSERVED_FEATURES, n_trees: int
 
 def global_boosted(train: DataFrame, feature_cols=BOOSTED_GLOBAL_FEATURES, rounds: int = 300,
                    rate: float = 0.05, max_depth: int = 6, min_leaf: int = 20,
-                   feature_fraction: float = 0.9, seed: int = 42, max_bins: int = 32):
+                   feature_fraction: float = 0.9, seed: int = 42, max_bins: int = 32, max_memory_mb: int = 64):
     """MLlib gradient-boosted trees; missing lags take a value below every real one."""
     data = sized(assemble(train, feature_cols, missing=MISSING).select("features", F.col("target").alias("label")))
     data = data.cache()
     gbt = GBTRegressor(maxIter=rounds, stepSize=rate, maxDepth=max_depth, minInstancesPerNode=min_leaf,
                        featureSubsetStrategy=str(feature_fraction), subsamplingRate=1.0, seed=seed,
-                       maxBins=max_bins, maxMemoryInMB=1024, cacheNodeIds=False, checkpointInterval=10)
+                       maxBins=max_bins, maxMemoryInMB=max_memory_mb, cacheNodeIds=False, checkpointInterval=10)
     model = gbt.fit(data)
     data.unpersist()
     return model
