@@ -162,3 +162,12 @@ def test_full_run_resumes(spark, sf001, tmp_path):
     again = runs.full_forecast_run(spark, sf001, str(tmp_path), n_trees=10, max_depth=4).collect()
     assert all(r.status == "skipped" for r in again)
     assert [r.row_count for r in again] == [r.row_count for r in first]
+
+
+def test_sized_spreads_small_tables_over_the_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tr.sized(spark.range(cores * 1_000)).rdd.getNumPartitions() == cores
+    assert tr.sized(spark.range(999)).rdd.getNumPartitions() == 1
+    assert tr.sized(spark.range(0)).rdd.getNumPartitions() == 1
+    assert tr.sized(spark.range(10_000), rows_per_partition=1_000,
+                    min_rows_per_partition=10_000).rdd.getNumPartitions() == 10
