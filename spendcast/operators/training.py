@@ -150,12 +150,18 @@ def local_linear(features: DataFrame, feature_cols=OBSERVED_FEATURES, min_rows:
 
 
 def assemble(df: DataFrame, cols, missing: float | None = 0.0, out: str = "features") -> DataFrame:
-    """Feature vector column for MLlib; NULL features become ``missing``."""
+    """``df`` plus a feature vector column for MLlib; NULL features become ``missing``.
+
+    The vector is built from double copies of the feature columns, so the
+    columns themselves keep their types.
+    """
     cols = list(cols)
-    typed = df.withColumns({c: F.col(c).cast("double") for c in cols})
+    typed_cols = [f"_vec_{c}" for c in cols]
+    typed = df.withColumns({t: F.col(c).cast("double") for t, c in zip(typed_cols, cols)})
     if missing is not None:
-        typed = typed.fillna(missing, subset=cols)
-    return VectorAssembler(inputCols=cols, outputCol=out, handleInvalid="keep").transform(typed)
+        typed = typed.fillna(missing, subset=typed_cols)
+    assembled = VectorAssembler(inputCols=typed_cols, outputCol=out, handleInvalid="keep").transform(typed)
+    return assembled.drop(*typed_cols)
 
 
 def sized(df: DataFrame, rows_per_partition: int = 200_000, min_rows_per_partition: int = 1_000) -> DataFrame:

@@ -171,3 +171,13 @@ def test_sized_spreads_small_tables_over_the_cores(spark):
     assert tr.sized(spark.range(0)).rdd.getNumPartitions() == 1
     assert tr.sized(spark.range(10_000), rows_per_partition=1_000,
                     min_rows_per_partition=10_000).rdd.getNumPartitions() == 10
+
+
+def test_assemble_keeps_feature_columns(spark):
+    df = spark.createDataFrame([(1, 3, None), (2, None, 2.5)], "id bigint, month int, lag_1 double")
+    out = tr.assemble(df, ["month", "lag_1"], missing=-1.0)
+    assert out.columns == ["id", "month", "lag_1", "features"]
+    assert dict(out.dtypes)["month"] == "int"
+    rows = {r.id: r for r in out.collect()}
+    assert rows[1].lag_1 is None and list(rows[1].features) == [3.0, -1.0]
+    assert rows[2].month is None and list(rows[2].features) == [-1.0, 2.5]
