@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from spendcast.session import new_run_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The table ``name`` under ``root``: one file or a folder of part files."""
@@ -17,11 +19,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Later steps then start from files every executor can read, so a lost
-    executor never sends the job back to the beginning.
+    executor never sends the job back to the beginning. The shuffle files behind it are
+    deleted as soon as it is written.
     """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents_of(df: DataFrame) -> DataFrame:
