@@ -3,7 +3,7 @@
 A byte goes if a string of ``MATCH_BYTES`` bytes that covers it also starts in a document
 with a smaller id. All such strings are compared exactly, without comparing every
 document with every other: each string belongs to the shard that the least hash among its
-own 16-byte parts names, so equal strings always meet. There they are sorted like the
+own 14-byte parts names, so equal strings always meet. There they are sorted like the
 suffixes of one text, refining only groups still tied, and every group of equal strings
 learns the smallest document it starts in.
 """
@@ -22,10 +22,10 @@ from spendcast.llm.tables import documents_of, read_table, stored
 from spendcast.session import ship_package
 
 MATCH_BYTES = 50
-PART_BYTES = 16
+PART_BYTES = 14
 #: Text a shard is planned for, and text a task cuts at once.
 SHARD_BYTES = 3_000_000
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 3_000_000
 
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
@@ -42,7 +42,8 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     sizes = np.array([len(t) for t in texts], np.int64)
     joined = np.frombuffer(b"".join(texts) + bytes(MATCH_BYTES + 8), np.uint8)
     words = eight_bytes(joined).astype(np.uint64)
-    least = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + words[8:])
+    rest = PART_BYTES - 8
+    least = mixed(words[:-rest] * np.uint64(0x9E3779B97F4A7C15) + words[rest:])
     width, wanted = 1, MATCH_BYTES - PART_BYTES + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -98,7 +99,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     shards = max(1, -(-int(total) // SHARD_BYTES))
 
     def pieces(ids: list[int], text_keys: list[int], texts: list[bytes]) -> pd.DataFrame:
-        pack = zstandard.ZstdCompressor(level=1).compress
+        pack = zstandard.ZstdCompressor(level=3).compress
         joined, number, starts, counts, keys = cut(texts)
         offsets = np.cumsum([0, *map(len, texts)])[:-1]
         shard = (keys >> np.uint64(32)).astype(np.int64) % shards
@@ -107,7 +108,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         head = np.stack((np.array(ids, np.int64)[number], np.array(text_keys, np.int64)[number],
                          starts - offsets[number], counts, (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)))
         first = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1])))[:len(shard)]
-        rows = [(shard[a], pack(head[:, a:b].tobytes()),
+        rows = [(shard[a], pack(np.diff(head[:, a:b], prepend=0).tobytes()),
                  pack(joined[ranges(starts[a:b], counts[a:b] + MATCH_BYTES - 1)].tobytes()))
                 for a, b in zip(first, [*first[1:], len(shard)])]
         return pd.DataFrame(rows, columns=["shard", "head", "body"])
@@ -128,7 +129,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
-        heads = [np.frombuffer(unpack(h), np.int64).reshape(5, -1) for h in group["head"]]
+        heads = [np.cumsum(np.frombuffer(unpack(h), np.int64).reshape(5, -1), axis=1) for h in group["head"]]
         ids, text_keys, begins, counts, keys = np.concatenate(heads, axis=1)
         text = np.frombuffer(b"".join(map(unpack, group["body"])) + bytes(8), np.uint8)
         places = np.cumsum(counts + MATCH_BYTES - 1) - counts - MATCH_BYTES + 1

@@ -54,7 +54,7 @@ def cached_token_counts(docs: DataFrame, model: bytes, cache_dir: str) -> DataFr
 
     chosen = keyed.join(misses, F.col("doc_id").eqNullSafe(F.col("miss_id")) & (F.col("digest") == F.col("miss")),
                         "left_semi")
-    chosen.select("digest", "text").mapInPandas(encode, CACHE_SCHEMA).write.mode("append").parquet(cache_dir)
+    chosen.select("digest", "text").mapInPandas(encode, CACHE_SCHEMA).dropDuplicates(["digest"]).write.mode("append").parquet(cache_dir)
     counts = stored(known(), "token-counts")
     return digests.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")
 
