@@ -9,6 +9,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_json_object(text: Column) -> Column:
+    """Whether the text is exactly one complete JSON object; white space around it is fine.
+
+    The JSON reader stops after the first value, so the text is read as the only element
+    of an array and as the value of a key: anything after the object breaks one of them.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    keyed = F.from_json(F.concat(F.lit('{"x":'), text, F.lit("}")), "x map<string,string>", strict)
+    starts = F.regexp_like(text, F.lit(r"^\s*\{"))
+    return F.coalesce(starts & (F.size(listed) == 1) & listed[0].isNotNull() & keyed["x"].isNotNull(), F.lit(False))
+
+
 @dataclass(frozen=True)
 class KeywordRule:
     """A keyword group: per column, substrings searched in the lower-cased text.

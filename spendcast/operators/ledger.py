@@ -20,7 +20,6 @@ RENT_UTILITIES_WORDS = ["rent", "electricity", "gas", "insurance", "wifi", "phon
                         "utility", "utilities"]
 MISC_WORDS = ["groceries", "misc", "petrol", "restaurant", "travel", "dining", "food", "shopping"]
 CAR_INSURANCE_WORDS = ["gieco", "progressive"]
-NAMED_KEYWORD = "gudiya"
 
 RENT_UTILITIES = KeywordRule("rent_utilities", {"title": RENT_UTILITIES_WORDS,
                                                 "description": RENT_UTILITIES_WORDS})
@@ -49,7 +48,7 @@ def named_rule(keyword: str, name: str = "named") -> KeywordRule:
     return KeywordRule(name, {"description": [keyword.lower()]})
 
 
-def script_rules(keyword: str = NAMED_KEYWORD) -> list[tuple[str, KeywordRule]]:
+def script_rules(keyword: str) -> list[tuple[str, KeywordRule]]:
     """The four groups of the batch expense summary, with their report labels."""
     return [("Car Expenses", CAR), ("Named Expenses", named_rule(keyword)),
             ("Gym Membership", GYM_SCRIPT), ("Car Insurance", CAR_INSURANCE)]
@@ -169,7 +168,7 @@ def preset_group_totals(ledger: DataFrame) -> DataFrame:
             .orderBy("_ord").drop("_ord"))
 
 
-def script_report(ledger: DataFrame, keyword: str = NAMED_KEYWORD) -> DataFrame:
+def script_report(ledger: DataFrame, keyword: str) -> DataFrame:
     """Totals of the four summary groups plus a combined row counting overlaps once per group."""
     groups = multi_group_totals(ledger, script_rules(keyword), "group_label")
     total = groups.agg(F.lit("Total Combined").alias("group_label"), F.lit(99).alias("_ord"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendcast.functions.text import is_json_object
 from spendcast.functions.dates import utc_day
 from spendcast.operators.features import OBSERVED_FEATURES
 
@@ -30,29 +31,15 @@ def nan_to_null(col: str | F.Column) -> F.Column:
     return F.when(~F.isnan(c), c)
 
 
-def parse_ok(col: str = "features") -> F.Column:
-    """The text holds one complete JSON object."""
-    text = F.col(col)
-    return F.coalesce(F.from_json(text, "map<string,string>").isNotNull()
-                      & F.trim(text).startswith("{") & F.trim(text).endswith("}"), F.lit(False))
-
-
-# A JSON number as text: the value text of a key holding a number.
-JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
-
 def feature_keys(log: DataFrame, col: str = "features") -> list[str]:
     """Keys whose value is a JSON number in at least one record, in feature order.
 
-    One aggregate over the log: the distinct keys whose value text is a
-    number. Only key names reach the driver.
+    One aggregate over the log; only key names reach the driver.
     """
-    text = F.trim(F.col(col))
-    entries = (log.where(text.startswith("{") & text.endswith("}"))
-               .select(F.explode(F.from_json(col, "map<string,string>")).alias("k", "v"))
-               .where(F.col("v").rlike(JSON_NUMBER))
-               .select("k").distinct())
-    numeric = [r[0] for r in entries.collect()]
+    objects = log.where(is_json_object(F.col(col))).select(F.try_parse_json(col).alias("object"))
+    entries = objects.lateralJoin(log.sparkSession.tvf.variant_explode(F.col("object").outer()))
+    numbers = entries.where(F.regexp_like(F.schema_of_variant("value"), F.lit("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")))
+    numeric = [r["key"] for r in numbers.select("key").distinct().collect()]
     known = [k for k in OBSERVED_FEATURES if k in numeric]
     return known + sorted(k for k in numeric if k not in OBSERVED_FEATURES)
 
@@ -62,7 +49,7 @@ def flatten_features(log: DataFrame, keys: list[str] | None = None, col: str = "
     keys = feature_keys(log, col) if keys is None else keys
     base = [F.col(c) for c in ("log_file", "logged_at", "customer_id")]
     base += [nan_to_null("prediction").alias("prediction"), F.col("model_used"),
-             parse_ok(col).alias("parse_ok")]
+             is_json_object(F.col(col)).alias("parse_ok")]
     if not keys:
         return log.select(*base)
     schema = T.StructType([T.StructField(k, T.DoubleType()) for k in keys])
@@ -255,18 +242,19 @@ def drift_from_daily_means(means: DataFrame, threshold: float = DRIFT_THRESHOLD)
 def accuracy_by_run(parsed: DataFrame, panel: DataFrame) -> DataFrame:
     """MSE, MAE and MAPE of logged predictions against actual monthly spend, per daily run.
 
-    A prediction's actual is the customer's spend in its latest panel month
-    whose calendar month equals the forecast month of the request
-    (``feat_month``). Each daily run covers all predictions logged by the end
-    of that day that have a valid prediction and a known actual; MAPE skips
-    zero actuals. ``previous_mse`` is the preceding run's MSE.
+    A prediction forecasts the month ``feat_month`` of the year it was logged in and is
+    matched with the customer's spend in exactly that month, or not at all. There is one
+    run per calendar day from the first to the last with rows; it covers every row logged
+    by the end of that day. MAPE skips zero actuals. ``previous_mse`` is the preceding
+    day's MSE.
     """
-    latest = (panel.groupBy("customer_id", F.month("invoice_month").alias("m"))
-              .agg(F.max_by("target", "invoice_month").alias("actual")))
-    rows = (with_run_day(parsed)
-            .where(F.col("prediction").isNotNull() & F.col("feat_month").isNotNull())
-            .select("run_day", "customer_id", "prediction", F.col("feat_month").cast("int").alias("m")))
-    scored = rows.join(latest, ["customer_id", "m"], "left")
+    month = F.col("feat_month")
+    valid = month.isin(*map(float, range(1, 13))) & (F.abs("prediction") < float("inf"))
+    rows = with_run_day(parsed).select(
+        "run_day", "customer_id", "prediction",
+        F.when(valid, F.make_date(F.year("logged_at"), month.cast("int"), F.lit(1))).alias("invoice_month"))
+    scored = rows.join(panel.select("customer_id", "invoice_month", F.col("target").alias("actual")),
+                       ["customer_id", "invoice_month"], "left")
     err = F.col("prediction") - F.col("actual")
     per_day = scored.groupBy("run_day").agg(
         F.count(F.lit(1)).alias("n_pred"),
@@ -276,6 +264,8 @@ def accuracy_by_run(parsed: DataFrame, panel: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("actual") != 0, F.abs(err) / F.abs(F.col("actual")))).alias("ape"),
         F.count(F.when(F.col("actual") != 0, F.lit(1))).alias("n_ape"),
     )
+    days = per_day.agg(F.explode(F.sequence(F.min("run_day"), F.max("run_day"))).alias("run_day"))
+    per_day = days.join(per_day, "run_day", "left")
     w = Window.orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
     cum = per_day.select(
         "run_day",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.functions.ids import folder_customer_id, model_name
+from spendcast.functions.text import is_json_object
 from spendcast.operators.monitor import nan_to_null
 from spendcast.operators.ranking import exact_median
 
@@ -27,12 +28,6 @@ METADATA_SCHEMA = T.StructType([
 ])
 
 
-def _json_object(col: str) -> F.Column:
-    text = F.col(col)
-    return F.coalesce(F.from_json(text, "map<string,string>").isNotNull()
-                      & F.trim(text).startswith("{") & F.trim(text).endswith("}"), F.lit(False))
-
-
 def _integer_text(c: F.Column) -> F.Column:
     """An integer from text such as ``12347`` or ``12347.0``; NULL otherwise."""
     d = c.try_cast("double")
@@ -41,7 +36,7 @@ def _integer_text(c: F.Column) -> F.Column:
 
 def scan_sidecars(sidecars: DataFrame) -> DataFrame:
     """Typed metadata of every customer folder; stray folders and bad metadata are skipped."""
-    kept = sidecars.where(folder_customer_id("folder").isNotNull() & _json_object("metadata_json"))
+    kept = sidecars.where(folder_customer_id("folder").isNotNull() & is_json_object(F.col("metadata_json")))
     m = F.from_json("metadata_json", METADATA_SCHEMA)
     return kept.select(
         "path", folder_customer_id("folder").alias("customer_id"),
@@ -73,7 +68,7 @@ def merge_results(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def build_registry(sidecars: DataFrame, current: DataFrame) -> DataFrame:
     """One row per customer folder: location, features, model status and training outcome."""
-    kept = sidecars.where(folder_customer_id("folder").isNotNull() & _json_object("metadata_json"))
+    kept = sidecars.where(folder_customer_id("folder").isNotNull() & is_json_object(F.col("metadata_json")))
     m = F.from_json("metadata_json", METADATA_SCHEMA)
     folders = kept.select(folder_customer_id("folder").alias("customer_id"), "folder", "path",
                           "modified_at", "model_file_exists",

@@ -178,8 +178,11 @@ def score_routed(rows: DataFrame, local_models: DataFrame, global_model, key: st
     return local_out.unionByName(global_out).drop("_local")
 
 
-def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime) -> None:
-    """Append every scored row to the prediction log, partitioned by day."""
+def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime, run_id: str | None = None) -> None:
+    """Add every scored row to the prediction log as the part of one run.
+
+    Logging a run again replaces its part, so a resumed job leaves one row per request.
+    """
     feats = F.to_json(F.create_map(*[x for c in feat.OBSERVED_FEATURES for x in (F.lit(c), F.col(c).cast("double"))]))
     stamp = logged_at.strftime("%Y%m%d_%H%M%S")
     record = scored.select(
@@ -187,8 +190,8 @@ def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime) -> No
                  F.lit(f"_{stamp}.json")).alias("log_file"),
         F.lit(logged_at).cast("timestamp").alias("logged_at"), "customer_id", feats.alias("features"),
         "prediction", "model_used")
-    record.withColumn("log_day", F.to_date("logged_at")).write.mode("append") \
-        .partitionBy("log_day").parquet(log_root)
+    record.withColumn("run_id", F.lit(run_id or stamp)).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_root)
 
 
 def forecast_next_month(spark: SparkSession, root: str, out_root: str | None = None,

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendcast.operators import monitor as mon
-from spendcast.plans.forecasting import panel
+from spendcast.operators import panel as pnl
 from spendcast.session import new_run_dir
-from spendcast.sources.tables import read_or_empty, read_table
+from spendcast.sources.tables import SCHEMAS, read_or_empty, read_table, table_path
 
 MEANS_SCHEMA = T.StructType([T.StructField("feature", T.StringType()),
                              T.StructField("mean", T.DoubleType()),
                              T.StructField("n_values", T.LongType()),
+                             T.StructField("run_at", T.TimestampType()),
                              T.StructField("run_id", T.StringType())])
 
 
@@ -34,9 +35,17 @@ def prediction_log_feature_means(spark: SparkSession, root: str) -> DataFrame:
     return mon.feature_means(parse_prediction_log(spark, root))
 
 
-def prediction_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """Volatility and implausible-mean alerts per customer."""
-    return mon.prediction_alerts(mon.prediction_stats(prediction_log(spark, root)))
+def write_alerts(alerts: DataFrame, path: str) -> None:
+    """Write the alert lines as text, if there are any."""
+    if not alerts.isEmpty():
+        alerts.select("message").write.mode("overwrite").text(path)
+
+
+def prediction_alerts(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Volatility and implausible-mean alerts per customer; their lines also go to a text file."""
+    alerts = mon.prediction_alerts(mon.prediction_stats(prediction_log(spark, root)))
+    write_alerts(alerts, f"{out_root or new_run_dir(spark, 'alerts')}/alerts")
+    return alerts
 
 
 def daily_feature_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -56,7 +65,9 @@ def daily_monitor_history(spark: SparkSession, root: str, out_root: str | None =
 
 def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy of logged predictions against actual monthly spend, per daily run."""
-    return mon.accuracy_by_run(parse_prediction_log(spark, root), panel(spark, root))
+    lines = read_table(spark, root, "invoice_lines").unionByName(
+        spark.read.schema(SCHEMAS["invoice_lines"]).parquet(table_path(root, "invoice_lines_2025")))
+    return mon.accuracy_by_run(parse_prediction_log(spark, root), pnl.monthly_spend(pnl.with_invoice_time(lines)))
 
 
 @dataclass
@@ -76,12 +87,13 @@ def monitor_run(log: DataFrame, out_root: str, run_id: str | None = None,
         return None
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
     parsed = mon.flatten_features(log)
-    means = mon.feature_means(parsed).withColumn("run_id", F.lit(run_id))
     base_path = f"{out_root}/baseline"
     stored = read_or_empty(spark, base_path, MEANS_SCHEMA)
-    earlier = stored.where(F.col("run_id") < run_id)
-    last = earlier.agg(F.max("run_id").alias("run_id"))
-    baseline = earlier.join(last, "run_id")
+    # A repeated run keeps its place in time.
+    run_at = stored.where(F.col("run_id") == run_id).agg(F.min("run_at")).first()[0] or datetime.now(timezone.utc)
+    means = mon.feature_means(parsed).withColumn("run_at", F.lit(run_at)).withColumn("run_id", F.lit(run_id))
+    earlier = stored.where((F.col("run_at") < F.lit(run_at)) & (F.col("run_id") != run_id))
+    baseline = earlier.join(earlier.agg(F.max("run_at").alias("run_at")), "run_at")
     means.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("run_id").parquet(base_path)
     current = spark.read.parquet(base_path).where(F.col("run_id") == run_id)
@@ -94,8 +106,7 @@ def monitor_run(log: DataFrame, out_root: str, run_id: str | None = None,
         .partitionBy("run_id").parquet(hist)
     stats = spark.read.parquet(hist).where(F.col("run_id") == run_id).select(*mon.STATS_COLUMNS)
     alerts = mon.prediction_alerts(stats)
-    if not alerts.isEmpty():
-        alerts.select("message").write.mode("overwrite").text(f"{out_root}/alerts/run_id={run_id}")
+    write_alerts(alerts, f"{out_root}/alerts/run_id={run_id}")
     return MonitorResult(stats, drift, alerts, current)
 
 

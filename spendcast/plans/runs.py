@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,10 +67,21 @@ def _mark(spark: SparkSession, progress: str, stage: str, output: str, rows: int
         .write.mode("append").parquet(progress)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether any file is stored under ``path``."""
+    try:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+        return not files.select("path").isEmpty()
+    except AnalysisException:
+        return False
+
+
 def full_forecast_run(spark: SparkSession, root: str, out_root: str | None = None,
                       n_trees: int = 300, max_depth: int = 8) -> DataFrame:
     """Ingest through monitoring in order, resuming at the first stage whose output is missing.
 
+    Once a stage has run, all later ones run again.
+
     Returns one row per stage: whether it ran now or was already done, its
     output and its row count.
     """
@@ -81,7 +93,8 @@ def full_forecast_run(spark: SparkSession, root: str, out_root: str | None = Non
     status = {}
 
     def run(stage, work):
-        if stage in done:
+        redone = any(state == "ran" for state, _, _ in status.values())
+        if stage in done and not redone and has_files(spark, done[stage].output):
             status[stage] = ("skipped", done[stage].output, done[stage].row_count)
             return
         output, rows = work()
@@ -132,7 +145,7 @@ def full_forecast_run(spark: SparkSession, root: str, out_root: str | None = Non
         now = datetime.now(timezone.utc)
         scored = mdl.materialise(mdl.score_requests(read_table(spark, root, "score_requests"), local, model, now),
                                  f"{out_root}/scored")
-        mdl.log_predictions(scored, f"{out_root}/prediction_log", now)
+        mdl.log_predictions(scored, f"{out_root}/prediction_log", now, run_id="full-run")
         return f"{out_root}/prediction_log", scored.count()
 
     def monitor():

@@ -97,16 +97,20 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+# A quote inside a field is doubled, and blanks around text belong to it.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV; with no schema the types are inferred. A missing path fails."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write ``df`` as headed CSV files under ``path``."""
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,

@@ -18,7 +18,7 @@ from spendcast.operators import monitor as mon
 from spendcast.operators import panel as pnl
 from spendcast.operators.features import OBSERVED_FEATURES
 from spendcast.session import new_run_dir
-from spendcast.sources.tables import SCHEMAS, read_table
+from spendcast.sources.tables import SCHEMAS, read_table, table_path
 from spendcast.streaming import changelog
 
 PANEL_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
@@ -68,8 +68,10 @@ def file_stream(spark: SparkSession, folder: str, schema: T.StructType, pattern:
 
 
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Raw table ``name`` under ``root`` read as a stream."""
-    return file_stream(spark, root, SCHEMAS[name], f"{name}.parquet", max_files)
+    """Raw table ``name`` under ``root``, one file or a folder of part files, read as a stream."""
+    path = table_path(root, name)
+    single = all(file.rstrip("/").endswith(f"/{name}.parquet") for file in spark.read.parquet(path).inputFiles())
+    return file_stream(spark, root if single else path, SCHEMAS[name], f"{name}.parquet" if single else "*", max_files)
 
 
 def _drain(writer, checkpoint: str):

@@ -70,7 +70,7 @@ def test_hand_worked_register(small_register):
     assert totals["misc"] == (Decimal("0"), Decimal("0"))
     misc_all = lg.group_totals(led, lg.MISC).first()
     assert (misc_all.net_cost, misc_all.original_cost) == (Decimal("20"), Decimal("40"))
-    script = {r.group_label: (r.net_cost, r.original_cost) for r in lg.script_report(led, "gudiya").collect()}
+    script = {r.group_label: (r.net_cost, r.original_cost) for r in lg.script_report(led, "niece").collect()}
     assert script["Gym Membership"] == (Decimal("0"), Decimal("0"))
     assert script["Total Combined"] == (Decimal("135"), Decimal("255"))
 
