@@ -5,10 +5,10 @@ sets into common buckets; the samples folded into a parity bitmap (an odd sketch
 the XOR population count of two sketches estimate high similarities, which discards most
 candidates before the full sets are compared.
 
-Within a bucket every set is first compared with one pivot, then with a few random ones.
-Only buckets whose sets then still lie in several components compare the rest, across
-components, so a large group of copies costs comparisons about in proportion to its size
-and no link between components is missed.
+Within a bucket every set is first compared with one pivot. Only buckets whose sets then
+still lie in several components compare the rest, across components, so a large group of
+copies costs comparisons about in proportion to its size and no link between components
+is missed.
 """
 
 from __future__ import annotations
@@ -149,15 +149,6 @@ def first_pivots(placed: DataFrame) -> DataFrame:
     return placed.where("node = pivot")
 
 
-def random_pivots(placed: DataFrame, number: int = 3) -> DataFrame:
-    """A few nodes of every bucket, chosen afresh in each."""
-    chosen = placed.groupBy("band").agg(*(
-        F.min(F.struct(F.xxhash64("band", "node", F.lit(i)), F.col("node"))).alias(f"p{i}") for i in range(number)))
-    chosen = chosen.select("band", F.explode(F.array_distinct(F.array(*(f"p{i}.node" for i in range(number)))))
-                           .alias("node"))
-    return placed.join(stored(chosen, "random-pivots"), ["band", "node"])
-
-
 def blocks(placed: DataFrame) -> DataFrame:
     """The nodes of each bucket in blocks of about ``BLOCK_NODES``: arrays of nodes, labels and sketches."""
     sizes = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("n_blocks"))
@@ -213,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                                          "left_semi")).dropDuplicates(["node"]), "shingle-sets")
     labels = stored(members.select("node", F.col("node").alias("label")).distinct(), "labels")
 
-    for choose in (first_pivots, random_pivots, None):
+    for choose in (first_pivots, None):
         placed = members.join(labels, "node").join(sets.select("node", "sketch"), "node")
         split = stored(members.join(labels, "node").groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
                        .where("least < most").select("band"), "split-buckets")
