@@ -36,9 +36,12 @@ SKETCH_LIMIT = 560
 BLOCK_NODES = 256
 
 _RANDOM = np.random.default_rng(20240229)
-_FACTORS = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _RANDOM.integers(0, 2**63, SAMPLES, np.uint64)
+_FACTORS = _RANDOM.integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 2**32, SAMPLES, np.uint32)
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_FACTOR = 0xD6E8FEB86659FD93
+_BYTE_VALUES = _RANDOM.integers(1, 2**64, 256, np.uint64)
+_IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -49,37 +52,54 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Shingler:
-    """Turns texts into sorted arrays of distinct shingle hashes."""
+    """Turns texts into sorted arrays of distinct shingle hashes.
+
+    All words of a text are hashed at once: a word's hash is a difference of running sums
+    over the bytes, each weighted by a power of an odd factor, brought back to power zero.
+    """
 
     def __init__(self):
-        self.words: dict[bytes, int] = {}
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def word_hashes(self, text: str) -> np.ndarray:
+        data = np.frombuffer(text.encode().lower(), np.uint8)
+        if len(data) >= len(self.powers):
+            factors = np.full((2, 2 * len(data)), [[_BYTE_FACTOR], [pow(_BYTE_FACTOR, -1, 2**64)]], np.uint64)
+            factors[:, 0] = 1
+            self.powers, self.inverses = np.cumprod(factors, axis=1)
+        inside = np.zeros(len(data) + 2, np.int8)
+        inside[1:-1] = ~_IS_SPACE[data]
+        edges = np.diff(inside)
+        starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[data] * self.powers[:len(data)], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * self.inverses[starts])
 
     def __call__(self, text: str) -> np.ndarray:
-        if len(self.words) > 500_000:
-            self.words.clear()
-        known, hashes = self.words, []
-        for word in text.encode().lower().split():
-            value = known.get(word)
-            if value is None:
-                value = known[word] = xxhash.xxh64_intdigest(word)
-            hashes.append(value)
-        values = np.array(hashes, np.uint64)
+        values = self.word_hashes(text)
         size = min(len(values), SHINGLE_WORDS)
         if not size:
             return values
         shingles = np.full(len(values) - size + 1, size, np.uint64)
         for at in range(size):
-            shingles = shingles * _WORD_FACTOR + values[at:len(values) - size + 1 + at]
-        return np.unique(mixed(shingles))
+            shingles *= _WORD_FACTOR
+            shingles += values[at:len(values) - size + 1 + at]
+        shingles = mixed(shingles)
+        shingles.sort()
+        return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def minhash(shingles: np.ndarray, samples: int) -> np.ndarray:
     """The least value of each of the first ``samples`` hash functions over the set."""
-    least = np.full(samples, 2**64 - 1, np.uint64)
-    for start in range(0, len(shingles), 512):
-        part = shingles[start:start + 512, None] * _FACTORS[:samples] + _SHIFTS[:samples]
-        np.minimum(least, part.min(axis=0), out=least)
-    return least
+    heads = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    least = np.full(samples, 2**32 - 1, np.uint32)
+    room = np.empty((min(len(heads), 256), samples), np.uint32)
+    for start in range(0, len(heads), 256):
+        part = heads[start:start + 256]
+        values = np.multiply(part, _FACTORS[:samples], out=room[:len(part)])
+        values += _SHIFTS[:samples]
+        np.minimum(least, values.min(axis=0), out=least)
+    return least.astype(np.uint64)
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
@@ -91,7 +111,7 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """A bitmap holding, for each bit, the parity of the samples that fall on it."""
-    places = mixed(samples + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
+    places = mixed(samples * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(SKETCH_BITS)
     parity = np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(parity.astype(np.uint8))
 
