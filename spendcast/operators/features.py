@@ -110,22 +110,17 @@ def observed_features(panel: DataFrame, fill: float | None = 0.0,
     return out
 
 
-def customer_spans(panel: DataFrame) -> DataFrame:
-    """First and last panel month per customer."""
-    return panel.groupBy("customer_id").agg(F.min("invoice_month").alias("first_month"),
-                                            F.max("invoice_month").alias("last_month"))
-
-
 def densify_months(panel: DataFrame) -> DataFrame:
-    """Every calendar month from each customer's first to last month; added months have target 0."""
-    grid = (customer_spans(panel)
-            .select("customer_id", "first_month",
-                    F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH")))
-                    .alias("invoice_month")))
-    return (grid.join(panel.select("customer_id", "invoice_month", "target"),
-                      ["customer_id", "invoice_month"], "left")
-            .select("customer_id", "invoice_month", "first_month",
-                    F.coalesce("target", F.lit(0.0)).alias("target")))
+    """Every calendar month from each customer's first to last month; added months have target 0.
+
+    Each month also yields the gap up to the customer's next one, so the panel is read once.
+    """
+    gap_end = F.coalesce(F.add_months(F.lead("invoice_month").over(_w()), -1), "invoice_month")
+    spans = panel.select("customer_id", F.col("invoice_month").alias("_active"), "target", gap_end.alias("_until"),
+                         F.min("invoice_month").over(Window.partitionBy("customer_id")).alias("first_month"))
+    filled = spans.withColumn("invoice_month", F.explode(F.sequence("_active", "_until", F.expr("INTERVAL 1 MONTH"))))
+    target = F.when(F.col("invoice_month") == F.col("_active"), F.col("target"))
+    return filled.select("customer_id", "invoice_month", "first_month", F.coalesce(target, F.lit(0.0)).alias("target"))
 
 
 def dense_features(panel: DataFrame, lags=(1, 2, 3), windows=(3, 6)) -> DataFrame:

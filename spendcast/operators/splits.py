@@ -15,14 +15,14 @@ BOOSTED_MIN_ROWS = 12
 BOOSTED_CAP = 100
 
 
-def eligible_customers(panel: DataFrame, dense: DataFrame, forest_min: int = FOREST_MIN_MONTHS,
+def eligible_customers(panel: DataFrame, forest_min: int = FOREST_MIN_MONTHS,
                        boosted_min: int = BOOSTED_MIN_ROWS) -> DataFrame:
-    """Active months, dense rows and both eligibility flags per panel customer."""
-    active = panel.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months"))
-    rows = dense.groupBy("customer_id").agg(F.count(F.lit(1)).alias("dense_rows"))
-    return (active.join(rows, "customer_id", "left")
-            .select("customer_id", "active_months",
-                    F.coalesce("dense_rows", F.lit(0)).cast("bigint").alias("dense_rows"))
+    """Active months, gap-filled feature rows and both eligibility flags per panel customer.
+
+    The gap-filled features have one row for each calendar month after the first, up to the last.
+    """
+    span = F.months_between(F.max("invoice_month"), F.min("invoice_month")).cast("bigint")
+    return (panel.groupBy("customer_id").agg(F.count(F.lit(1)).alias("active_months"), span.alias("dense_rows"))
             .withColumn("eligible_forest", F.col("active_months") >= forest_min)
             .withColumn("eligible_boosted", F.col("dense_rows") >= boosted_min))
 
@@ -32,10 +32,14 @@ def first_eligible(eligible: DataFrame, n: int = BOOSTED_CAP, flag: str = "eligi
 
     A top-n report: Spark keeps only n rows per task before the final merge.
     """
-    top = (eligible.where(F.col(flag)).select("customer_id")
-           .orderBy("customer_id").limit(n))
-    return top.select("customer_id",
-                      F.row_number().over(Window.orderBy("customer_id")).cast("int").alias("rank"))
+    return chosen_customers(eligible, n, flag).select(
+        "customer_id", F.row_number().over(Window.orderBy("customer_id")).cast("int").alias("rank"))
+
+
+def chosen_customers(eligible: DataFrame, n: int | None = BOOSTED_CAP, flag: str = "eligible_boosted") -> DataFrame:
+    """The ids of the ``n`` lowest eligible customers, or of all eligible ones for None."""
+    ids = eligible.where(F.col(flag)).select("customer_id")
+    return ids if n is None else ids.orderBy("customer_id").limit(n)
 
 
 def time_split_head(features: DataFrame, train_share: float = 0.8) -> DataFrame:

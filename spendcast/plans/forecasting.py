@@ -39,8 +39,7 @@ def dense(spark: SparkSession, root: str) -> DataFrame:
 
 
 def eligibility(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
-    return splits.eligible_customers(p, feat.dense_features(p))
+    return splits.eligible_customers(panel(spark, root))
 
 
 def monthly_spend_with_trailing_mean(spark: SparkSession, root: str) -> DataFrame:
@@ -147,20 +146,14 @@ def first_eligible_customers(spark: SparkSession, root: str, n: int = splits.BOO
 
 def time_split_forest(spark: SparkSession, root: str) -> DataFrame:
     """Time split of observed features for forest-eligible customers."""
-    p = panel(spark, root)
-    f = feat.observed_features(p)
-    ok = splits.eligible_customers(p, feat.dense_features(p)).where("eligible_forest")
-    rows = f.join(ok.select("customer_id"), "customer_id", "left_semi")
-    return splits.time_split_head(rows).select("customer_id", "invoice_month", "row_no", "n_rows", "is_test")
+    rows = splits.time_split_head(observed(spark, root)).where(F.col("n_rows") >= splits.FOREST_MIN_MONTHS)
+    return rows.select("customer_id", "invoice_month", "row_no", "n_rows", "is_test")
 
 
 def time_split_boosted(spark: SparkSession, root: str) -> DataFrame:
     """Time split of dense features for boosted-eligible customers."""
-    p = panel(spark, root)
-    d = feat.dense_features(p)
-    ok = splits.eligible_customers(p, d).where("eligible_boosted")
-    rows = d.join(ok.select("customer_id"), "customer_id", "left_semi")
-    return splits.time_split_tail(rows).select("customer_id", "invoice_month", "row_no", "n_rows", "is_test")
+    rows = splits.time_split_tail(dense(spark, root)).where(F.col("n_rows") >= splits.BOOSTED_MIN_ROWS)
+    return rows.select("customer_id", "invoice_month", "row_no", "n_rows", "is_test")
 
 
 def random_holdout_split(spark: SparkSession, root: str) -> DataFrame:

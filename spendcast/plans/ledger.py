@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendcast.functions.text import KeywordRule
 from spendcast.operators import ledger as lg
 from spendcast.session import new_run_dir
 from spendcast.sources.tables import export_csv, read_table
@@ -42,48 +45,65 @@ def ledger_category_pivot(spark: SparkSession, root: str) -> DataFrame:
     return lg.category_pivot(ledger(spark, root), "net_cost", other=True)
 
 
-def _page(spark: SparkSession, root: str, rule, out_root: str | None, export: bool) -> DataFrame:
+def _page(spark: SparkSession, root: str, rule: KeywordRule, month: date | None, out_root: str | None) -> DataFrame:
+    """The monthly table of one page; its other parts are written as CSV folders.
+
+    ``totals`` adds up the page, ``detail`` lists its rows (of ``month``, if given), and the
+    pages that count dated rows only also get ``titles``, their spending per title.
+    """
     rows = ledger(spark, root)
-    monthly = lg.group_monthly(rows, rule)
-    if export:
-        out_root = out_root or new_run_dir(spark, f"page-{rule.name}")
-        export_csv(lg.group_detail(rows, rule), f"{out_root}/detail")
-    return monthly
+    dated_only = rule.name in lg.DATED_ONLY
+    out_root = out_root or new_run_dir(spark, f"page-{rule.name}")
+    export_csv(lg.group_totals(rows, rule, dated_only), f"{out_root}/totals")
+    export_csv(lg.group_detail(rows, rule, month), f"{out_root}/detail")
+    if dated_only:
+        export_csv(lg.title_breakdown(rows, (rule,)), f"{out_root}/titles")
+    return lg.group_monthly(rows, rule)
 
 
-def ledger_rent_utilities_page(spark: SparkSession, root: str, out_root: str | None = None,
-                               export: bool = False) -> DataFrame:
-    """Monthly rent-and-utilities spending (page totals are the sum of these rows)."""
-    return _page(spark, root, lg.RENT_UTILITIES, out_root, export)
+def ledger_rent_utilities_page(spark: SparkSession, root: str, month: date | None = None,
+                               out_root: str | None = None) -> DataFrame:
+    """Monthly rent-and-utilities spending, with totals, rows and titles written as CSV."""
+    return _page(spark, root, lg.RENT_UTILITIES, month, out_root)
 
 
-def ledger_misc_page(spark: SparkSession, root: str, out_root: str | None = None,
-                     export: bool = False) -> DataFrame:
-    """Monthly miscellaneous spending (groceries, dining, travel, fuel, ...)."""
-    return _page(spark, root, lg.MISC, out_root, export)
+def ledger_misc_page(spark: SparkSession, root: str, month: date | None = None,
+                     out_root: str | None = None) -> DataFrame:
+    """Monthly miscellaneous spending (groceries, dining, travel, fuel, ...), with its CSV files."""
+    return _page(spark, root, lg.MISC, month, out_root)
 
 
-def ledger_car_page(spark: SparkSession, root: str, out_root: str | None = None,
-                    export: bool = False) -> DataFrame:
-    """Monthly car spending."""
-    return _page(spark, root, lg.CAR, out_root, export)
+def ledger_car_page(spark: SparkSession, root: str, month: date | None = None,
+                    out_root: str | None = None) -> DataFrame:
+    """Monthly car spending, with totals and rows written as CSV."""
+    return _page(spark, root, lg.CAR, month, out_root)
 
 
 def ledger_named_keyword_page(spark: SparkSession, root: str, keyword: str = PAGE_KEYWORD,
-                              out_root: str | None = None, export: bool = False) -> DataFrame:
-    """Monthly spending whose description names ``keyword``."""
-    return _page(spark, root, lg.named_rule(keyword), out_root, export)
+                              month: date | None = None, out_root: str | None = None) -> DataFrame:
+    """Monthly spending whose description names ``keyword``, with totals and rows written as CSV."""
+    return _page(spark, root, lg.named_rule(keyword), month, out_root)
 
 
-def ledger_gym_page(spark: SparkSession, root: str, out_root: str | None = None,
-                    export: bool = False) -> DataFrame:
-    """Monthly gym spending."""
-    return _page(spark, root, lg.GYM, out_root, export)
+def ledger_gym_page(spark: SparkSession, root: str, month: date | None = None,
+                    out_root: str | None = None) -> DataFrame:
+    """Monthly gym spending, with totals and rows written as CSV."""
+    return _page(spark, root, lg.GYM, month, out_root)
 
 
-def ledger_expense_script_report(spark: SparkSession, root: str, keyword: str = PAGE_KEYWORD) -> DataFrame:
-    """Totals of the four summary groups and their combined total."""
-    return lg.script_report(ledger(spark, root), keyword)
+def ledger_expense_script_report(spark: SparkSession, root: str, keyword: str = PAGE_KEYWORD,
+                                 out_root: str | None = None) -> DataFrame:
+    """Totals of the four summary groups and their combined total.
+
+    Two listings are written as CSV folders: ``matching_rows`` of each group, and
+    ``nonstandard_dates``, the raw rows whose date text is not M/d/yyyy.
+    """
+    rows = ledger(spark, root)
+    out_root = out_root or new_run_dir(spark, "expense-report")
+    export_csv(lg.labelled(rows, lg.script_rules(keyword), "group_label")
+               .select("group_label", "title", "description", "net_cost", "original_cost"), f"{out_root}/matching_rows")
+    export_csv(lg.nonstandard_dates(read_table(spark, root, "expense_ledger")), f"{out_root}/nonstandard_dates")
+    return lg.script_report(rows, keyword)
 
 
 def ledger_group_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -91,12 +111,11 @@ def ledger_group_totals(spark: SparkSession, root: str) -> DataFrame:
     return lg.preset_group_totals(ledger(spark, root))
 
 
-def ledger_group_detail(spark: SparkSession, root: str, group: str = "car", month=None,
-                        out_root: str | None = None, export: bool = False) -> DataFrame:
-    """Rows of one preset group, optionally one month, by date."""
+def ledger_group_detail(spark: SparkSession, root: str, group: str = "car", month: date | None = None,
+                        out_root: str | None = None) -> DataFrame:
+    """Rows of one preset group, optionally one month, by date; also written as CSV."""
     detail = lg.group_detail(ledger(spark, root), lg.PRESETS[group], month)
-    if export:
-        export_csv(detail, f"{out_root or new_run_dir(spark, 'detail')}/detail")
+    export_csv(detail, f"{out_root or new_run_dir(spark, 'detail')}/detail")
     return detail
 
 

@@ -83,6 +83,14 @@ def fit_local_forests(features: DataFrame, out_root: str) -> DataFrame:
     return models
 
 
+def saved_or_new_forests(features: DataFrame, out_root: str, models_root: str | None):
+    """The global forest and the per-customer ones: those saved under ``models_root``, if given, else new fits."""
+    if models_root:
+        return (load_global_forest(f"{models_root}/models/global"),
+                features.sparkSession.read.parquet(f"{models_root}/models/local"))
+    return fit_global_forest(features, out_root)[0], fit_local_forests(features, out_root)
+
+
 def train_local_forests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """One forest per eligible customer, scored on its later months; every customer's outcome."""
     out_root = out_root or new_run_dir(spark, "local-forests")
@@ -126,23 +134,20 @@ def train_global_boosted(spark: SparkSession, root: str, out_root: str | None =
     return fit_global_boosted(dense_with_codes(spark, root, out_root), out_root, rounds)[1]
 
 
-def capped_customers(dense: DataFrame, panel_df: DataFrame, n: int = splits.BOOSTED_CAP) -> DataFrame:
-    return splits.first_eligible(splits.eligible_customers(panel_df, dense), n)
-
-
 def fit_local_boosted(dense: DataFrame, capped: DataFrame, out_root: str) -> DataFrame:
-    rows = dense.join(F.broadcast(capped.select("customer_id")), "customer_id", "left_semi")
+    rows = dense.join(capped.select("customer_id"), "customer_id", "left_semi")
     models = materialise(tr.local_boosted(rows), f"{out_root}/models/local_boosted")
     models.select("customer_id", "mse", "trained_at").write.mode("overwrite").parquet(f"{out_root}/metrics")
     return models
 
 
-def train_local_boosted(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
-    """A boosted model for each of the first 100 eligible customers, scored on its last months."""
+def train_local_boosted(spark: SparkSession, root: str, out_root: str | None = None,
+                        n: int | None = splits.BOOSTED_CAP) -> DataFrame:
+    """A boosted model for each of the first ``n`` eligible customers (None: all), scored on its last months."""
     out_root = out_root or new_run_dir(spark, "local-boosted")
     p = panel(spark, root)
     dense = materialise(feat.dense_features(p), f"{out_root}/dense")
-    capped = capped_customers(dense, p)
+    capped = splits.chosen_customers(splits.eligible_customers(p), n)
     return fit_local_boosted(dense, capped, out_root).select(*RESULT_COLUMNS, "trained_at")
 
 
@@ -195,14 +200,16 @@ def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime, run_i
 
 
 def forecast_next_month(spark: SparkSession, root: str, out_root: str | None = None,
-                        run_time: datetime | None = None) -> DataFrame:
-    """Next-month spend forecast per customer with its own model when trained, else the global one."""
+                        run_time: datetime | None = None, models_root: str | None = None) -> DataFrame:
+    """Next-month spend forecast per customer with its own model when trained, else the global one.
+
+    ``models_root`` names the output folder of an earlier run whose models to use; without it they are trained.
+    """
     out_root = out_root or new_run_dir(spark, "forecast")
     run_time = run_time or datetime.now(timezone.utc)
     p = materialise(panel(spark, root), f"{out_root}/panel")
     features = materialise(feat.observed_features(p), f"{out_root}/features")
-    global_model, _ = fit_global_forest(features, out_root)
-    local = fit_local_forests(features, out_root)
+    global_model, local = saved_or_new_forests(features, out_root, models_root)
     rows = next_month_features(p).withColumn("request_id", F.col("customer_id"))
     scored = score_routed(rows, local, global_model, "request_id").drop("request_id")
     cols = ["customer_id", "forecast_month", "day_of_week", "week_of_year", "month", "avg_target", "max_target",
@@ -213,13 +220,17 @@ def forecast_next_month(spark: SparkSession, root: str, out_root: str | None = N
 
 
 def score_requests_routed(spark: SparkSession, root: str, out_root: str | None = None,
-                          run_time: datetime | None = None) -> DataFrame:
-    """Score every request with its routed model and append the results to the prediction log."""
+                          run_time: datetime | None = None, models_root: str | None = None) -> DataFrame:
+    """Score every request with its routed model and append the results to the prediction log.
+
+    ``models_root`` names the output folder of an earlier run whose models to use; without it they are trained.
+    """
     out_root = out_root or new_run_dir(spark, "score")
     run_time = run_time or datetime.now(timezone.utc)
-    features = materialise(feat.observed_features(panel(spark, root)), f"{out_root}/features")
-    global_model, _ = fit_global_forest(features, out_root)
-    local = fit_local_forests(features, out_root)
+    features = feat.observed_features(panel(spark, root))
+    if not models_root:
+        features = materialise(features, f"{out_root}/features")
+    global_model, local = saved_or_new_forests(features, out_root, models_root)
     scored = materialise(score_requests(read_table(spark, root, "score_requests"), local, global_model, run_time),
                          f"{out_root}/scored")
     log_predictions(scored, f"{out_root}/prediction_log", run_time)
@@ -233,21 +244,23 @@ def score_requests(requests: DataFrame, local: DataFrame, global_model, run_time
 
 
 def paired_evaluation(spark: SparkSession, root: str, out_root: str | None = None,
-                      rounds: int = 300) -> DataFrame:
-    """Local and global boosted models compared on the same later months per customer."""
+                      rounds: int = 300, n: int | None = splits.BOOSTED_CAP) -> DataFrame:
+    """Local and global boosted models compared on the same later months per customer.
+
+    The first ``n`` eligible customers are compared, or all of them for None.
+    """
     out_root = out_root or new_run_dir(spark, "paired")
     p = materialise(panel(spark, root), f"{out_root}/panel")
     dense = dense_with_codes(spark, root, out_root)
-    eligible = splits.eligible_customers(p, dense)
-    capped = splits.first_eligible(eligible, splits.BOOSTED_CAP)
+    eligible = splits.eligible_customers(p)
+    capped = splits.chosen_customers(eligible, n)
     ok = eligible.where("eligible_boosted").select("customer_id")
     tail = splits.time_split_tail(dense.join(ok, "customer_id", "left_semi")) \
         .select("customer_id", "invoice_month", "is_test")
     labelled = materialise(dense.join(tail, ["customer_id", "invoice_month"], "left")
                            .withColumn("is_test", F.coalesce("is_test", F.lit(False))), f"{out_root}/paired_split")
     model = tr.global_boosted(labelled.where(~F.col("is_test")), rounds=rounds)
-    test = labelled.where(F.col("is_test")).join(F.broadcast(capped.select("customer_id")), "customer_id",
-                                                 "left_semi")
+    test = labelled.where(F.col("is_test")).join(capped.select("customer_id"), "customer_id", "left_semi")
     scored = tr.score_global(model, test, feat.BOOSTED_GLOBAL_FEATURES, missing=tr.MISSING)
     global_err = scored.groupBy("customer_id").agg(
         F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("global_mse"))
@@ -256,9 +269,10 @@ def paired_evaluation(spark: SparkSession, root: str, out_root: str | None = Non
             .join(global_err, "customer_id", "left"))
 
 
-def route_best_model(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def route_best_model(spark: SparkSession, root: str, out_root: str | None = None,
+                     n: int | None = splits.BOOSTED_CAP) -> DataFrame:
     """Per customer, the local model only where it beat the global model on the paired holdout."""
     from spendcast.operators.registry import route_best_model as route
     out_root = out_root or new_run_dir(spark, "best-route")
-    routes = route(paired_evaluation(spark, root, out_root))
+    routes = route(paired_evaluation(spark, root, out_root, n=n))
     return materialise(routes, f"{out_root}/registry_routes")

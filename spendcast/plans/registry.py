@@ -78,11 +78,10 @@ def training_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def local_vs_global_summary(spark: SparkSession, root: str, global_mse: float = reg.DEFAULT_GLOBAL_MSE,
-                            out_root: str | None = None, export: bool = False) -> DataFrame:
-    """Per-customer error summary against one global error, optionally exported as JSON."""
+                            out_root: str | None = None) -> DataFrame:
+    """Per-customer error summary against one global error, also written as JSON."""
     summary = reg.local_vs_global(current_results(spark, root), global_mse)
-    if export:
-        summary.write.json(f"{out_root or new_run_dir(spark, 'summary')}/summary")
+    summary.write.json(f"{out_root or new_run_dir(spark, 'summary')}/summary")
     return summary
 
 

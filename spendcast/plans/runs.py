@@ -28,8 +28,11 @@ from spendcast.sources.tables import SCHEMAS, read_or_empty, read_raw, read_tabl
 
 
 def experiment_multi_customer_models(spark: SparkSession, root: str, out_root: str | None = None,
-                                     rounds: int = 300) -> DataFrame:
-    """The boosted experiment: global model, capped local models, registry and summary."""
+                                     rounds: int = 300, n: int | None = splits.BOOSTED_CAP) -> DataFrame:
+    """The boosted experiment: global model, local models, registry and summary.
+
+    The first ``n`` eligible customers get a local model, or all of them for None.
+    """
     out_root = out_root or new_run_dir(spark, "experiment")
     lines = read_table(spark, root, "invoice_lines")
     bad = mdl.materialise(pnl.quarantine_bad_dates(lines), f"{out_root}/quarantine")
@@ -39,7 +42,7 @@ def experiment_multi_customer_models(spark: SparkSession, root: str, out_root: s
     coded = mdl.materialise(dense.join(feat.label_encoding(dense), "customer_id"), f"{out_root}/dense_coded")
     _, global_row = mdl.fit_global_boosted(coded, out_root, rounds)
     global_mse = global_row.first()["mse"]
-    capped = splits.first_eligible(splits.eligible_customers(p, dense), splits.BOOSTED_CAP)
+    capped = splits.chosen_customers(splits.eligible_customers(p), n)
     local = mdl.fit_local_boosted(dense, capped, out_root)
     model_path = f"{out_root}/models/local_boosted"
     (local.where(F.col("status") == "trained")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -9,6 +11,7 @@ import pytest
 from spendcast.operators import ledger as lg
 from spendcast.plans import ledger as jobs
 from spendcast.plans import sql_text
+from spendcast.sources.tables import scan_csv
 from tests.oracle import assert_matches
 
 UNORDERED = ["load_ledger", "ledger_totals", "ledger_category_month_totals",
@@ -37,6 +40,27 @@ def test_group_detail_is_date_ordered_with_undated_last(spark, odd):
     assert all(d is None for d in dates[len(dated):])
 
 
+def test_page_files_hold_totals_rows_and_titles(spark, odd, scratch):
+    page = jobs.ledger_misc_page(spark, odd, month=date(2025, 3, 1), out_root=f"{scratch}/misc").collect()
+    totals = scan_csv(spark, f"{scratch}/misc/totals").first()
+    assert Decimal(str(totals.net_cost)) == sum(r.net_cost for r in page)
+    titles = scan_csv(spark, f"{scratch}/misc/titles").collect()
+    assert titles and {r.group_name for r in titles} == {"misc"}
+    detail = scan_csv(spark, f"{scratch}/misc/detail").collect()
+    assert len(detail) == lg.group_rows(jobs.ledger(spark, odd), lg.MISC, date(2025, 3, 1)).count()
+    assert all(str(r.expense_date).startswith("2025-03") for r in detail)
+
+
+def test_expense_report_lists_rows_and_odd_dates(spark, odd, scratch):
+    report = {r.group_label: r.net_cost for r in jobs.ledger_expense_script_report(spark, odd, out_root=scratch).collect()}
+    sums = defaultdict(Decimal)
+    for r in scan_csv(spark, f"{scratch}/matching_rows").collect():
+        sums[r.group_label] += Decimal(str(r.net_cost or 0))
+    assert all(sums[label] == cost for label, cost in report.items() if label != "Total Combined")
+    raw = jobs.read_table(spark, odd, "expense_ledger")
+    assert scan_csv(spark, f"{scratch}/nonstandard_dates").count() == lg.nonstandard_dates(raw).count() > 0
+
+
 @pytest.fixture()
 def small_register(spark):
     # A made-up five-row register: a gap month, a shared car/insurance row, a bad date.

@@ -109,6 +109,15 @@ def test_scoring_routes_and_stays_in_range(spark, sf001, tmp_path):
     assert all(twice[r.request_id] == pytest.approx(r.prediction) for r in scored.collect())
 
 
+def test_scoring_with_saved_models_trains_nothing(spark, sf001, tmp_path, monkeypatch):
+    first = mdl.score_requests_routed(spark, sf001, str(tmp_path / "first"))
+    for fit in ("fit_global_forest", "fit_local_forests"):
+        monkeypatch.delattr(mdl, fit)
+    again = mdl.score_requests_routed(spark, sf001, str(tmp_path / "again"), models_root=str(tmp_path / "first"))
+    columns = ["request_id", "model_used", "prediction"]
+    assert sorted(map(tuple, again.select(columns).collect())) == sorted(map(tuple, first.select(columns).collect()))
+
+
 def test_missing_routed_model_fails(spark, sf001, tmp_path):
     features = mdl.materialise(feat.observed_features(fc.panel(spark, sf001)), str(tmp_path / "f"))
     local = mdl.fit_local_forests(features, str(tmp_path))
