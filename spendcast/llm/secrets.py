@@ -19,15 +19,17 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+EITHER_HEX = re.compile(r"[0-9A-Fa-f]{32,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])ey[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
-ENCODED = re.compile(r"(?<![A-Za-z0-9+/=])M[A-Za-z0-9+/]{39,}={0,2}(?![A-Za-z0-9+/=])")
+#: Inside quoted strings, line breaks are written as a backslash and a letter.
+ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nrt]))M[A-Za-z0-9+/]{39,}={0,2}(?![A-Za-z0-9+/=])")
 KINDS = ("assign", "access", "hex", "signed", "key")
 
 
 def _decode(text: str) -> bytes | None:
-    """The bytes of base64 text in either alphabet, padded or not."""
-    text = re.sub(r"\s+", "", text).rstrip("=").replace("-", "+").replace("_", "/")
+    """The bytes of base64 text in either alphabet, padded or not, with real or escaped line breaks."""
+    text = re.sub(r"\s+|\\+[nrt]?", "", text).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -82,10 +84,10 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """All secrets as (start, kind number, end, ) sorted tuples of code point offsets."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 16]
-    for m in HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if m[0].startswith("30") and len(m[0]) % 2 == 0 and is_encoded_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 4, m.end()))
+    runs = {m.span() for m in HEX.finditer(text)}
+    found += [(start, 2, end) for start, end in runs]
+    found += [(start, 4, end) for start, end in runs | {m.span() for m in EITHER_HEX.finditer(text)}
+              if text.startswith("30", start) and (end - start) % 2 == 0 and is_encoded_key(bytes.fromhex(text[start:end]))]
     found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
     armoured = [(m.start(), 4, m.end()) for m in ARMOUR.finditer(text)
                 if is_encoded_key(_decode(m[2])) or "OPENSSH" in m[1] and (_decode(m[2]) or b"")[:14] == b"openssh-key-v1"]

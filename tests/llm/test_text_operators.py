@@ -79,6 +79,21 @@ def test_secrets_are_confirmed_by_their_structure(spark):
     assert masked[4].endswith("token: [assign]") and masked[5] == "[access]" and masked[8] is None
 
 
+def test_keys_are_found_however_they_are_written():
+    # The key is made up for the test.
+    der = bytes([0x30, 0x55, 0x02, 0x01, 0x00, 0x04, 0x50]) + bytes(range(160, 240))
+    key = base64.b64encode(der).decode()
+    armour = "-----BEGIN PRIVATE KEY-----{0}" + key[:64] + "{0}" + key[64:] + "{0}-----END PRIVATE KEY-----"
+    forms = [key, der.hex(), der.hex().upper(), *(armour.format(end) for end in ("\n", "\\n", "\\r\\n", "\\\\n"))]
+    for form in forms:
+        for before in ("PRIVATE_KEY=", '{"k": "', "line\\n", ""):
+            text = f'{before}{form}" end'
+            assert (len(before), 4, len(before) + len(form)) in secrets.find_secrets(text), text
+            assert form not in secrets.masked(text) and key[64:] not in secrets.masked(text)
+    assert [kind for _, kind, _ in secrets.find_secrets(der.hex().upper())] == [4]
+    assert secrets.find_secrets("PRIVATE_KEY=" + key[:-4]) == []
+
+
 def test_url_rules(spark):
     urls = {"https://a.example.com/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", "block"),
             "http://WWW.Example.COM/en/": ("www.example.com", "/en/", "www.example.com/en/", "allow"),
