@@ -6,6 +6,11 @@ document with every other: each string belongs to the shard that the least hash
 own 14-byte parts names, so equal strings always meet. There they are sorted like the
 suffixes of one text, refining only groups still tied, and every group of equal strings
 learns the smallest document it starts in.
+
+Neighbouring strings of one shard travel as a piece. Of equal pieces in the texts a task
+cuts at once, only the smallest document's is sent on: the others are covered whole, and
+nothing else can be covered by them alone. So a passage in millions of documents reaches
+its shard once per cut, not once per document.
 """
 
 from __future__ import annotations
@@ -26,6 +31,10 @@ PART_BYTES = 14
 #: Text a shard is planned for, and text a task cuts at once.
 SHARD_BYTES = 3_000_000
 CHUNK_BYTES = 3_000_000
+#: Strings starting in a piece at most, so that its first and last string hold all its bytes.
+PIECE_STRINGS = MATCH_BYTES + 1
+#: Where eight bytes are read to see a whole string.
+DEPTHS = [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]
 
 
 def eight_bytes(text: np.ndarray) -> np.ndarray:
@@ -55,7 +64,12 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, ...]:
         return joined, starts, starts, starts, starts.astype(np.uint64)
     keys, number = least[starts], number[starts]
     first = np.flatnonzero(np.concatenate(([True], (keys[1:] != keys[:-1]) | (number[1:] != number[:-1]))))
-    return joined, number[first], starts[first], np.diff(np.append(first, len(starts))), keys[first]
+    counts = np.diff(np.append(first, len(starts)))
+    if counts.max() > PIECE_STRINGS:
+        parts = -(-counts // PIECE_STRINGS)
+        done = PIECE_STRINGS * ranges(np.zeros(len(parts), np.int64), parts)
+        first, counts = np.repeat(first, parts) + done, np.minimum(np.repeat(counts, parts) - done, PIECE_STRINGS)
+    return joined, number[first], starts[first], counts, keys[first]
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -64,6 +78,39 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
 
 
+def known_pieces(text: np.ndarray, starts: np.ndarray, counts: np.ndarray, keys: np.ndarray,
+                 owners: np.ndarray) -> np.ndarray:
+    """Whether each piece equals, byte by byte, a piece with a smaller owner."""
+    words = eight_bytes(text)
+    lasts = starts + counts - 1
+    digest = keys.astype(np.uint64) + counts.astype(np.uint64)
+    for at in (starts, lasts):
+        for depth in DEPTHS:
+            digest = (digest ^ (digest >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[at + depth].astype(np.uint64)
+    order = np.lexsort((owners, digest))
+    first = np.flatnonzero(np.concatenate(([True], digest[order][1:] != digest[order][:-1])))[:len(order)]
+    leader = np.empty(len(order), np.int64)
+    leader[order] = np.repeat(order[first], np.diff(np.append(first, len(order)))[:len(first)])
+    known = (owners[leader] < owners) & (counts[leader] == counts)
+    found = np.flatnonzero(known)
+    for at in (starts, lasts):
+        for depth in DEPTHS:
+            found = found[words[at[found] + depth] == words[at[leader[found]] + depth]]
+    known[:] = False
+    known[found] = True
+    return known
+
+
+def shared_keys(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The places, in order, of all pieces whose key several owners have."""
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    order = np.lexsort((owners, keys))
+    first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
+    ends = np.append(first[1:], len(order))
+    return np.sort(order[np.repeat(owners[order][first] < owners[order][ends - 1], ends - first)])
+
+
 def smallest_owner(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """For the string at each start, the smallest owner among all equal strings.
 
@@ -74,7 +121,7 @@ def smallest_owner(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) ->
     least = owners.copy()
     tied = np.arange(len(starts))
     group = np.zeros(len(starts), np.int64)
-    for depth in [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]:
+    for depth in DEPTHS:
         word = words[starts[tied] + depth].astype(np.uint64)
         order = np.lexsort((word, group))
         tied, word, group = tied[order], word[order], group[order]
@@ -88,6 +135,26 @@ def smallest_owner(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) ->
     return least
 
 
+def split_known(ids: np.ndarray, text_keys: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Cut texts and settle the pieces that smaller documents among them hold.
+
+    Returns the covered ranges as rows ``ids, text_keys, begins, ends``; the joined bytes;
+    the starts there of all other pieces; and those pieces as rows ``ids, text_keys,
+    begins, counts`` and hashes (as signed numbers).
+    """
+    joined, number, starts, counts, keys = cut(texts)
+    offsets = np.cumsum([0, *map(len, texts)])[:-1]
+    rows = np.stack((ids[number], text_keys[number], starts - offsets[number], counts, keys.view(np.int64)))
+    known = known_pieces(joined, starts, counts, keys, rows[0])
+    number, at, size = number[known], starts[known], counts[known]
+    new = np.concatenate(([True], (number[1:] != number[:-1]) | (at[1:] != at[:-1] + size[:-1])))[:len(at)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at))[:len(first)] - 1
+    done = rows[:4, known]
+    covered = np.stack((*done[:3, first], done[2, last] + done[3, last] + MATCH_BYTES - 1))
+    return covered, joined, starts[~known], rows[:, ~known]
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, begin, end``: byte ranges covered by strings of smaller documents.
 
@@ -100,17 +167,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def pieces(ids: list[int], text_keys: list[int], texts: list[bytes]) -> pd.DataFrame:
         pack = zstandard.ZstdCompressor(level=3).compress
-        joined, number, starts, counts, keys = cut(texts)
-        offsets = np.cumsum([0, *map(len, texts)])[:-1]
-        shard = (keys >> np.uint64(32)).astype(np.int64) % shards
+        covered, joined, starts, head = split_known(np.array(ids, np.int64), np.array(text_keys, np.int64), texts)
+        shard = (head[4].view(np.uint64) >> np.uint64(32)).astype(np.int64) % shards
         order = np.argsort(shard, kind="stable")
-        shard, number, starts, counts, keys = (a[order] for a in (shard, number, starts, counts, keys))
-        head = np.stack((np.array(ids, np.int64)[number], np.array(text_keys, np.int64)[number],
-                         starts - offsets[number], counts, (keys & np.uint64(0xFFFFFFFF)).astype(np.int64)))
+        shard, starts, head = shard[order], starts[order], head[:, order]
+        head[4] &= 0xFFFFFFFF
+        counts = head[3]
         first = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1])))[:len(shard)]
         rows = [(shard[a], pack(np.diff(head[:, a:b], prepend=0).tobytes()),
                  pack(joined[ranges(starts[a:b], counts[a:b] + MATCH_BYTES - 1)].tobytes()))
                 for a, b in zip(first, [*first[1:], len(shard)])]
+        if covered.size:
+            # Covered ranges have no body; any shard can pass them on.
+            rows.append((int(mixed(np.array(ids[:1], np.int64).view(np.uint64))[0] % np.uint64(shards)),
+                         pack(np.diff(covered, prepend=0).tobytes()), None))
         return pd.DataFrame(rows, columns=["shard", "head", "body"])
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -129,16 +199,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def match(group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
-        heads = [np.cumsum(np.frombuffer(unpack(h), np.int64).reshape(5, -1), axis=1) for h in group["head"]]
-        ids, text_keys, begins, counts, keys = np.concatenate(heads, axis=1)
-        text = np.frombuffer(b"".join(map(unpack, group["body"])) + bytes(8), np.uint8)
-        places = np.cumsum(counts + MATCH_BYTES - 1) - counts - MATCH_BYTES + 1
-        order = np.lexsort((ids, keys))
-        first = np.flatnonzero(np.concatenate(([True], keys[order][1:] != keys[order][:-1])))
-        low = np.repeat(ids[order][first], np.diff(np.append(first, len(order))))
-        high = np.repeat(ids[order][np.append(first[1:], len(order)) - 1], np.diff(np.append(first, len(order))))
-        kept = np.sort(order[low < high])
-        ids, text_keys, begins, counts, places = (a[kept] for a in (ids, text_keys, begins, counts, places))
+
+        def numbers(packed: pd.Series, rows: int) -> np.ndarray:
+            return np.concatenate([np.zeros((rows, 0), np.int64), *(
+                np.cumsum(np.frombuffer(unpack(h), np.int64).reshape(rows, -1), axis=1) for h in packed)], axis=1)
+
+        settled = group["body"].isna()
+        covered_whole = [numbers(group["head"][settled], 4)]
+        pieces = numbers(group["head"][~settled], 5)
+        text = np.frombuffer(b"".join(map(unpack, group["body"][~settled])) + bytes(8), np.uint8)
+        places = np.cumsum(pieces[3] + MATCH_BYTES - 1) - pieces[3] - MATCH_BYTES + 1
+        kept = shared_keys(pieces[4], pieces[0])
+        pieces, places = pieces[:, kept], places[kept]
+        known = known_pieces(text, places, pieces[3], pieces[4], pieces[0])
+        covered_whole.append(np.stack((*pieces[:3, known], pieces[2, known] + pieces[3, known] + MATCH_BYTES - 1)))
+        pieces, places = pieces[:, ~known], places[~known]
+        kept = shared_keys(pieces[4], pieces[0])
+        (ids, text_keys, begins, counts, _), places = pieces[:, kept], places[kept]
         owners = np.repeat(ids, counts)
         covered = smallest_owner(text, ranges(places, counts), owners) < owners
         piece, at = np.repeat(np.arange(len(ids)), counts), ranges(begins, counts)
@@ -146,8 +223,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         new = np.concatenate(([True], (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)))[:len(at)]
         first = np.flatnonzero(new)
         last = np.append(first[1:], len(at))[:len(first)] - 1
-        return pd.DataFrame({"doc_id": ids[piece[first]], "text_key": text_keys[piece[first]],
-                             "begin": at[first], "end": at[last] + MATCH_BYTES})
+        spans = np.stack((ids[piece[first]], text_keys[piece[first]], at[first], at[last] + MATCH_BYTES))
+        return pd.DataFrame(np.concatenate([*covered_whole, spans], axis=1).T,
+                            columns=["doc_id", "text_key", "begin", "end"])
 
     dealt = docs.where("doc_id is not null").select("doc_id", "text_key", "text").mapInPandas(
         deal, "shard long, head binary, body binary")
@@ -174,6 +252,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             for text, begins, ends in zip(batch["text"], batch["begins"], batch["ends"]):
                 text, kept, at, removed, runs = text.encode(), [], 0, 0, 0
                 for begin, end in () if begins is None else zip(begins.tolist(), ends.tolist()):
+                    if end <= at:
+                        continue
                     if begin > at or not runs:
                         kept.append(text[at:begin])
                         runs += 1

@@ -8,7 +8,7 @@ from spendcast.llm.components import connected_components
 from spendcast.llm.decontamination import benchmark_passages
 from spendcast.llm.near_duplicates import near_duplicates
 from spendcast.llm.neighbours import nearest_neighbours
-from spendcast.llm.repeated_text import without_repeats
+from spendcast.llm.repeated_text import split_known, without_repeats
 
 DOCS = "doc_id long, text string, NODE string"
 
@@ -63,6 +63,7 @@ def test_repeated_bytes_equal_brute_force(spark):
     random = np.random.default_rng(6)
     shared = " ".join(words(random, 40)).encode().decode()
     rows = [(i, " ".join(words(random, 20)) + "é" * (i % 3) + shared[i:150 - i] + " ".join(words(random, 5))) for i in range(20)]
+    rows.insert(0, (54, shared))
     rows += [(50, "ab" * 100), (51, "ba" * 70), (52, None), (53, "short"), (None, shared), (54, shared), (54, shared)]
     first: dict[bytes, int] = {}
     for i, text in rows:
@@ -80,6 +81,17 @@ def test_repeated_bytes_equal_brute_force(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_copies_of_a_passage_are_sent_on_once():
+    random = np.random.default_rng(9)
+    passage = " ".join(words(random, 200)) + "=" * 300
+    texts = [f"{' '.join(words(random, 3))} {passage}".encode() for _ in range(300)]
+    ids = np.arange(300)[::-1].copy()
+    covered, _, _, sent = split_known(ids, ids, texts)
+    assert sent[3].sum() < 2 * len(passage) + 300 * 100
+    assert set(covered[0]) == set(range(1, 300)) and (covered[3] <= [len(texts[299 - i]) for i in covered[0]]).all()
+    assert (covered[3] - covered[2]).sum() > 299 * (len(passage) - 100)
+
+
 def test_decontamination_finds_copies_and_leaves_others(spark):
     random = np.random.default_rng(7)
     items = [words(random, n) for n in (15, 30, 50)]
