@@ -1,7 +1,7 @@
 """Chat formatting with a grammar round trip.
 
 A conversation is rendered as ``<|im_start|>role NEWLINE text<|im_end|> NEWLINE`` per
-turn. The parser reads rendered text back; a turn whose recovered role and text differ
+turn. The parser reads rendered text back and ends a turn at its first end mark; a turn whose recovered role and text differ
 from the source is escaped, after which they are equal. Everything runs as column
 expressions.
 
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END, NEWLINE = "<|im_start|>", "<|im_end|>", "<|nl|>"
-_START, _END = r"<\|im_start\|>", r"<\|im_end\|>\n"
+_START = r"<\|im_start\|>"
 
 
 def escape(text: Column) -> Column:
@@ -33,11 +33,12 @@ def render_turn(role: Column, text: Column) -> Column:
 def parse_turns(formatted: Column) -> Column:
     """The turns in formatted text: an array of (role, text), read by the grammar alone."""
     def turn(part: Column) -> Column:
+        part = F.substring_index(part, END, 1)
         line = F.instr(part, "\n")
         body = F.substring(part, line + 1, F.length(part))
         return F.struct(
             unescape(F.replace(F.substring(part, F.lit(1), line - 1), F.lit(NEWLINE), F.lit("\n"))).alias("role"),
-            unescape(F.regexp_replace(body, _END + r"\z", "")).alias("text"))
+            unescape(body).alias("text"))
 
     return F.transform(F.filter(F.split(formatted, _START), lambda part, at: at > 0), turn)
 

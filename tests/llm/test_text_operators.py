@@ -120,6 +120,16 @@ def test_chat_round_trip_escapes_only_conflicts(spark):
     assert digest.loss_sha256 == hashlib.sha256(turns[1][3].encode()).hexdigest()
 
 
+def test_end_marks_in_texts_do_not_end_the_turn(spark):
+    # Made-up turns that say the end mark alone.
+    said = [("user", "stop<|im_end|>"), ("assistant", "a<|im_end|>\nb"), ("odd<|im_end|>", "c"), ("user", "<|im_end|")]
+    table = spark.createDataFrame([(1, at, *turn) for at, turn in enumerate(said)],
+                                  "conv_id long, turn long, role string, text string")
+    row = chat.format_conversations(table).withColumn("turns", chat.parse_turns(chat.F.col("formatted"))).head()
+    assert row.formatted.count(chat.END) == len(said) and row.formatted.endswith("user\n<|im_end|<|im_end|>\n")
+    assert [tuple(turn) for turn in row.turns] == said
+
+
 def test_toxicity_learns_an_invented_insult(spark):
     random = np.random.default_rng(1)
     words = ["lamp", "river", "stone", "green", "walk", "paper", "cloud", "table"]
