@@ -60,7 +60,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, first_word, n_words, similarity``.
 
     One row for each document and item: its most similar passage (the first, on ties). A
-    shingle's weight is one over the number of items that hold it. Items of fewer than five
+    shingle's weight is one over the number of items that hold it, scaled to a mean of one
+    in each item; a passage is as similar as weighted or plain shingles say, whichever is
+    more, so text that items share hides no near copy. Items of fewer than five
     words and null or empty texts match nothing; rows that share an id count as one
     document or item; other columns are ignored.
     """
@@ -109,10 +111,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.collect_list(F.struct("shingle", "weight")).alias("weighted"))
     full = met.join(windows.drop("fingerprint"), ["doc_id", "first_word", "n_words"]).join(weights, "item_id")
     total = lambda part: F.aggregate(part, F.lit(0.0), lambda sum_, s: sum_ + s["weight"])
-    common = total(F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"])))
-    only_here = F.size(F.array_except("shingles", F.col("weighted.shingle")))
-    compared = full.select("doc_id", "item_id", "first_word", "n_words",
-                           (common / (total(F.col("weighted")) + only_here)).alias("similarity"))
+    common = F.filter("weighted", lambda s: F.array_contains("shingles", s["shingle"]))
+    either = F.size("weighted") + F.size(F.array_except("shingles", F.col("weighted.shingle")))
+    mean = total(F.col("weighted")) / F.size("weighted")
+    compared = full.select("doc_id", "item_id", "first_word", "n_words", F.greatest(
+        F.size(common) / either, F.least(F.lit(1.0), total(common) / mean / either)).alias("similarity"))
     best = compared.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", -F.col("first_word"), "n_words")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.n_words",

@@ -107,6 +107,16 @@ def test_decontamination_finds_copies_and_leaves_others(spark):
     assert {r.doc_id: r.first_word for r in found} == {0: 30, 1: 0, 2: 30}
 
 
+def test_near_copies_of_text_that_items_share_are_found(spark):
+    random = np.random.default_rng(10)
+    item = words(random, 40)
+    near = [*item[:20], "changed", *item[21:]]
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i in range(10)], "item_id long, text string")
+    found = benchmark_passages(docs(spark, [(0, " ".join(near)), (1, " ".join(item))]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, round(r.similarity, 3)) for r in found} == {
+        (doc, i, similarity) for i in range(10) for doc, similarity in ((0, 0.756), (1, 1.0))}
+
+
 def test_neighbours_reach_the_recall(spark):
     random = np.random.default_rng(8)
     vectors = random.normal(size=(3000, 32))
