@@ -56,6 +56,27 @@ def fingerprint_blocks(fingerprint: Column) -> Column:
         for number, (low, high) in enumerate(zip(edges, edges[1:]))))
 
 
+def short_passages(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """The first place in each document of items too short for a shingle; none without such items."""
+    phrase = lambda words: F.array_join(words, " ")
+    short = stored(items.where(F.size("words").between(1, SHINGLE_WORDS - 1)).select(
+        "item_id", F.size("words").alias("n_words"), phrase("words").alias("phrase")).distinct(), "short-items")
+    lengths = [row.n_words for row in short.select("n_words").distinct().collect()]
+    if not lengths:
+        return None
+    if short.count() <= BROADCAST_SHINGLES:
+        short = F.broadcast(short)
+
+    def runs(n: int) -> Column:
+        return F.when(F.size("words") >= n, F.transform(F.sequence(F.lit(0), F.size("words") - n), lambda at: F.struct(
+            at.alias("first_word"), phrase(F.slice("words", at + 1, n)).alias("phrase")))).otherwise(F.array())
+
+    said = docs.select("doc_id", F.explode(F.concat(*map(runs, lengths))).alias("run")).select("doc_id", "run.*")
+    first = said.join(short.select("phrase"), "phrase", "left_semi").groupBy("doc_id", "phrase").agg(
+        F.min("first_word").alias("first_word"))
+    return first.join(short, "phrase").select("doc_id", "item_id", "first_word", "n_words", F.lit(1.0).alias("similarity"))
+
+
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, first_word, n_words, similarity``.
 
@@ -63,12 +84,11 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shingle's weight is one over the number of items that hold it, scaled to a mean of one
     in each item; a passage is as similar as weighted or plain shingles say, whichever is
     more, so text that items share hides no near copy. Items of fewer than five
-    words and null or empty texts match nothing; rows that share an id count as one
+    words match where all their words stand in a row; null or empty texts match nothing; rows that share an id count as one
     document or item; other columns are ignored.
     """
-    items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words")).where(
-        F.size("words") >= SHINGLE_WORDS)
-    items = stored(items.select(
+    all_items = benchmark.where("item_id is not null").select("item_id", words_of(F.col("text")).alias("words"))
+    items = stored(all_items.where(F.size("words") >= SHINGLE_WORDS).select(
         "item_id", F.size("words").alias("n_words"), shingles_of(F.col("words")).alias("shingles"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")), "benchmark-items")
     items = items.withColumn("fingerprint", simhash(F.col("hashes"))).drop("hashes")
@@ -80,6 +100,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         known = F.broadcast(known)
 
     texts = documents_of(docs).where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
+    short = short_passages(texts, all_items)
     texts = texts.select("doc_id", "words", shingles_of(F.col("words")).alias("shingles"))
     # The outer form keeps the optimiser from testing the array's size by computing it anew.
     hits = texts.select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(known, "shingle").select(
@@ -116,6 +137,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     mean = total(F.col("weighted")) / F.size("weighted")
     compared = full.select("doc_id", "item_id", "first_word", "n_words", F.greatest(
         F.size(common) / either, F.least(F.lit(1.0), total(common) / mean / either)).alias("similarity"))
+    if short is not None:
+        compared = compared.unionByName(short)
     best = compared.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", -F.col("first_word"), "n_words")).alias("best"))
     return best.select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.n_words",

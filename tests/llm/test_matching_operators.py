@@ -107,6 +107,15 @@ def test_decontamination_finds_copies_and_leaves_others(spark):
     assert {r.doc_id: r.first_word for r in found} == {0: 30, 1: 0, 2: 30}
 
 
+def test_short_benchmark_items_match_word_for_word(spark):
+    benchmark = spark.createDataFrame([(0, "Tiny item"), (1, "one, two three four"), (2, "Lone"), (3, "tiny item"), (4, "...")],
+                                      "item_id long, text string")
+    rows = [(0, "a tiny-item, a tiny item"), (1, "one two three five four"), (2, "lone"), (3, "x one two three four"), (4, None)]
+    found = benchmark_passages(docs(spark, rows), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {
+        (0, 0, 1, 2), (0, 3, 1, 2), (2, 2, 0, 1), (3, 1, 1, 4)}
+
+
 def test_near_copies_of_text_that_items_share_are_found(spark):
     random = np.random.default_rng(10)
     item = words(random, 40)
