@@ -116,6 +116,11 @@ def odd_sketch(samples: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8))
 
 
+def set_digest(shingles: np.ndarray) -> int:
+    """The number that names a shingle set."""
+    return int(np.frombuffer(xxhash.xxh3_64_digest(shingles.tobytes()), np.int64)[0])
+
+
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document the size and digest of its shingle set and its band keys."""
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,23 +129,22 @@ def signatures(docs: DataFrame) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 found = shingle(text)
-                digest = xxhash.xxh3_128_digest(found.tobytes())
-                rows.append((len(found), *np.frombuffer(digest, np.int64), band_keys(minhash(found, BANDS * ROWS))))
-            out = pd.DataFrame(rows, columns=["n_shingles", "low", "high", "bands"])
+                rows.append((len(found), set_digest(found), band_keys(minhash(found, BANDS * ROWS))))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "bands"])
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
     return docs.mapInPandas(
-        sign, "doc_id long, n_shingles long, low long, high long, bands array<long>")
+        sign, "doc_id long, n_shingles long, node long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``node, shingles, sketch``: each document's whole set as packed sorted hashes, and its odd sketch."""
+    """``node, shingles, sketch``: each text's set by its digest, whole as packed sorted hashes, and its odd sketch."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingle = Shingler()
         for batch in batches:
             found = [shingle(text) for text in batch["text"]]
-            yield pd.DataFrame({"node": batch["doc_id"].array, "shingles": [s.tobytes() for s in found],
+            yield pd.DataFrame({"node": [set_digest(s) for s in found], "shingles": [s.tobytes() for s in found],
                                 "sketch": [odd_sketch(minhash(s, SAMPLES)).tobytes() for s in found]})
 
     return docs.mapInPandas(pack, "node long, shingles binary, sketch binary")
@@ -211,18 +215,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = documents_of(docs)
     signed = stored(signatures(docs), "signatures")
-    nodes = stored(
-        signed.where("n_shingles > 0 and doc_id is not null").groupBy("low", "high")
-        .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-        .select("low", "high", F.col("first.doc_id").alias("node"), "first.bands"), "distinct-sets")
+    worded = signed.where("n_shingles > 0 and doc_id is not null")
+    nodes = stored(worded.groupBy("node").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+                   .select("node", "first.doc_id", "first.bands"), "distinct-sets")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
                     .where("pivot < last").select("band", "pivot"), "buckets")
     members = stored(banded.join(shared, "band"), "bucket-members")
-    sets = stored(shingle_sets(docs.join(members.select(F.col("node").alias("doc_id")).distinct(), "doc_id",
-                                         "left_semi")).dropDuplicates(["node"]), "shingle-sets")
-    labels = stored(members.select("node", F.col("node").alias("label")).distinct(), "labels")
+    holders = nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id").distinct()
+    sets = stored(shingle_sets(docs.join(holders, "doc_id", "left_semi")).dropDuplicates(["node"]), "shingle-sets")
+    labels = members.select("node", F.col("node").alias("label")).distinct()
+    # An id with several texts links their sets.
+    several = stored(worded.groupBy("doc_id").agg(F.min("node").alias("a"), F.max("node").alias("most"))
+                     .where("a < most").select("doc_id", "a"), "ids-of-several-texts")
+    if not several.isEmpty():
+        same_id = connected_components(worded.join(several, "doc_id").select("a", F.col("node").alias("b")))
+        labels = labels.join(same_id.toDF("node", "shared"), "node", "full").select(
+            "node", F.coalesce("shared", "label").alias("label"))
+    labels = stored(labels, "labels")
 
     for choose in (first_pivots, None):
         placed = members.join(labels, "node").join(sets.select("node", "sketch"), "node")
@@ -235,10 +246,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")
                         .select("node", F.coalesce("merged", "label").alias("label")), "labels")
 
-    named = (nodes.select("low", "high", "node").join(labels, "node", "left")
-             .select("low", "high", F.coalesce("label", "node").alias("component_id")))
-    named = stored(named, "set-components")
-    found = signed.select("doc_id", "n_shingles", "low", "high").join(named, ["low", "high"], "left")
+    labelled = stored(nodes.select("node", "doc_id").join(labels, "node", "left")
+                      .select("node", "doc_id", F.coalesce("label", "node").alias("label")), "labelled-sets")
+    smallest = stored(labelled.groupBy("label").agg(F.min("doc_id").alias("component_id")), "components")
+    named = stored(labelled.join(smallest, "label").select("node", "component_id"), "set-components")
+    found = signed.select("doc_id", "n_shingles", "node").join(named, "node", "left")
     component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(
         F.col("doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(

@@ -59,6 +59,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_near_copies_of_every_text_of_an_id_are_linked(spark):
+    random = np.random.default_rng(11)
+    texts = [words(random, 80) for _ in range(6)]
+    near = [[*text[:40], "changed", *text[41:]] for text in texts]
+    rows = [(5, " ".join(text)) for text in texts] + [(10 + i, " ".join(text)) for i, text in enumerate(near)]
+    rows.append((30, " ".join(words(random, 80))))
+    got = near_duplicates(docs(spark, rows)).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(5, 5)] * 6 + [(10 + i, 5) for i in range(6)] + [(30, 30)]
+
+
 def test_repeated_bytes_equal_brute_force(spark):
     random = np.random.default_rng(6)
     shared = " ".join(words(random, 40)).encode().decode()
