@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,3 +38,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def documents_of(df: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` (null read as empty) of a documents table."""
     return df.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
+
+
+def map_documents(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
+    """``docs.mapInPandas`` for functions that copy ``doc_id`` as the first output column.
+
+    Pandas turns whole numbers beside a null into floats, which changes large ones, so ids
+    travel as text. ``schema`` lists the columns after ``doc_id``.
+    """
+    kept = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
+    return kept.mapInPandas(function, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
