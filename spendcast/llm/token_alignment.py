@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import json
 from array import array
-from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -28,12 +27,15 @@ from spendcast.session import ship_package
 BYTE_MODEL_NAME = "byte_bpe_50k.json"
 #: How byte-level tokenizers cut a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WINDOWS = 400_000
+CACHE_WINDOWS = 200_000
 #: Windows of more tokens than this are aligned each time; they hardly ever repeat.
 CACHED_TOKENS = 32
+#: Groups with more links than this are counted by distinct ids first.
+EXPANDED_LINKS = 4096
 #: Pair counts sent to the tasks at once: 24 bytes each.
 SLICE_PAIRS = 2_000_000
 _B_IDS = 1 << 32
+_B_PACKED = 1 << 30
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -44,18 +46,15 @@ def byte_alphabet() -> dict[str, int]:
 
 
 class Window(NamedTuple):
-    """An aligned stretch of tokens. Pairs and their times are packed numbers; a pair may stand there more than once."""
+    """An aligned stretch of tokens: its groups in writing, and how many tokens of each side every group has."""
 
-    groups: int
-    links: int
     written: str
-    pairs: bytes
-    times: bytes
+    sizes: bytes
 
 
-def align(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: list[int]) -> Window:
-    """Cut two runs of tokens over the same bytes where both end a token, and link all tokens within each group."""
-    written, pairs, times, links = [], [], [], 0
+def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int], names: list[str]) -> Window:
+    """Cut two runs of tokens over the same bytes where both end a token."""
+    written, sizes = [], []
     a_from = a_to = b_from = b_to = ahead = 0
     while a_to < len(a):
         ahead += a_sizes[a[a_to]]
@@ -63,21 +62,30 @@ def align(a: tuple[int, ...], b: tuple[int, ...], a_sizes: list[int], b_sizes: l
         while ahead > 0:
             ahead -= b_sizes[b[b_to]]
             b_to += 1
-        if ahead:
-            continue
-        left, right = a[a_from:a_to], b[b_from:b_to]
-        links += len(left) * len(right)
-        written.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-        if len(left) * len(right) < 64:
-            pairs += [i * _B_IDS + j for i in left for j in right]
-            times += [1] * (len(left) * len(right))
-        else:
-            counts = Counter(right).items()
-            for i, n in Counter(left).items():
-                pairs += [i * _B_IDS + j for j, _ in counts]
-                times += [n * m for _, m in counts]
-        a_from, b_from = a_to, b_to
-    return Window(len(written), links, ";".join(written), array("q", pairs).tobytes(), array("q", times).tobytes())
+        if not ahead:
+            written.append(",".join([names[i] for i in a[a_from:a_to]]) + "|" + ",".join([names[i] for i in b[b_from:b_to]]))
+            sizes += (a_to - a_from, b_to - b_from)
+            a_from, b_from = a_to, b_to
+    return Window(";".join(written), array("q", sizes).tobytes())
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct id pairs that share a group, and how often; the sizes give each group's tokens."""
+    links, a_from, b_from = a_sizes * b_sizes, np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
+    usual = np.where(links <= EXPANDED_LINKS, links, 0)
+    group = np.repeat(np.arange(len(links)), usual)
+    place = np.arange(len(group)) - (np.cumsum(usual) - usual)[group]
+    left, right = np.divmod(place, b_sizes[group])
+    pairs, times = [a[a_from[group] + left] * _B_IDS + b[b_from[group] + right]], [np.ones(len(group), np.int64)]
+    for g in np.flatnonzero(links > EXPANDED_LINKS):
+        i, n = np.unique(a[a_from[g]:a_from[g] + a_sizes[g]], return_counts=True)
+        j, m = np.unique(b[b_from[g]:b_from[g] + b_sizes[g]], return_counts=True)
+        pairs.append(np.add.outer(i * _B_IDS, j).ravel())
+        times.append(np.multiply.outer(n, m).ravel())
+    pairs, at = np.unique(np.concatenate(pairs), return_inverse=True)
+    total = np.zeros(len(pairs), np.int64)
+    np.add.at(total, at, np.concatenate(times))
+    return pairs, total
 
 
 def byte_encoding(byte_model: str):
@@ -112,20 +120,11 @@ class Aligner:
         self.b_bytes = [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
+        self.names = list(map(str, range(max(len(self.a_sizes), len(self.b_sizes)))))
         self.a_lengths, self.b_lengths = np.array(self.a_sizes), np.array(self.b_sizes)
         self.a_marked = np.array([b.startswith(b" ") for b in self.a_bytes])
         self.b_marked = np.array([b.startswith(b" ") for b in self.b_bytes])
-        self.known: dict[tuple, Window] = {}
-
-    def window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Window:
-        found = self.known.get((a, b))
-        if found is None:
-            found = align(a, b, self.a_sizes, self.b_sizes)
-            if len(a) + len(b) <= CACHED_TOKENS:
-                if len(self.known) >= CACHE_WINDOWS:
-                    self.known.clear()
-                self.known[a, b] = found
-        return found
+        self.known: dict[bytes, Window] = {}
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Both sides' ids of a text; none where either side does not spell it."""
@@ -140,9 +139,21 @@ class Aligner:
         b_starts = np.cumsum(self.b_lengths[b_ids]) - self.b_lengths[b_ids]
         a_spaces, b_spaces = np.flatnonzero(self.a_marked[a_ids]), np.flatnonzero(self.b_marked[b_ids])
         _, a_at, b_at = np.intersect1d(a_starts[a_spaces], b_starts[b_spaces], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = [*a_spaces[a_at].tolist(), len(a)], [*b_spaces[b_at].tolist(), len(b)]
-        return [self.window(tuple(a[i:k]), tuple(b[j:m]))
-                for i, k, j, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        a_cuts, b_cuts = np.append(a_spaces[a_at], len(a)), np.append(b_spaces[b_at], len(b))
+        # Ids are packed, B's above A's, so that one run of bytes stands for both tuples.
+        a_packed, b_packed = a_ids.astype(np.int32).tobytes(), (b_ids + _B_PACKED).astype(np.int32).tobytes()
+        a_bytes, b_bytes = (4 * a_cuts).tolist(), (4 * b_cuts).tolist()
+        keys = [a_packed[i:k] + b_packed[j:m] for i, k, j, m in zip(a_bytes, a_bytes[1:], b_bytes, b_bytes[1:])]
+        found = list(map(self.known.get, keys))
+        for at, window in enumerate(found):
+            if window is None:
+                left, right = a[a_cuts[at]:a_cuts[at + 1]], b[b_cuts[at]:b_cuts[at + 1]]
+                found[at] = window = align(left, right, self.a_sizes, self.b_sizes, self.names)
+                if len(left) + len(right) <= CACHED_TOKENS:
+                    self.known[keys[at]] = window
+        if len(self.known) > CACHE_WINDOWS:
+            self.known.clear()
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -172,12 +183,10 @@ def aligned_documents(docs: DataFrame, byte_model: str, piece_model: bytes) -> D
                     if not windows:
                         rows.append((0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)))
                         continue
-                    pairs, at = np.unique(np.frombuffer(b"".join([w.pairs for w in windows]), np.int64), return_inverse=True)
-                    times = np.zeros(len(pairs), np.int64)
-                    np.add.at(times, at, np.frombuffer(b"".join([w.times for w in windows]), np.int64))
+                    a_sizes, b_sizes = np.frombuffer(b"".join([w.sizes for w in windows]), np.int64).reshape(-1, 2).T
                     digest = hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest()
-                    rows.append((len(a), len(b), sum(w.groups for w in windows), sum(w.links for w in windows), digest,
-                                 pairs, times))
+                    rows.append((len(a), len(b), len(a_sizes), int(a_sizes @ b_sizes), digest,
+                                 *linked_pairs(np.array(a), np.array(b), a_sizes, b_sizes)))
                 out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
                 out.insert(0, "doc_id", part["doc_id"].array)
                 yield out
