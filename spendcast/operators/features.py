@@ -60,35 +60,32 @@ def interaction_features(df: DataFrame, pairs) -> DataFrame:
     return out
 
 
-def one_hot(df: DataFrame, cols=None, max_levels: int = 1000) -> DataFrame:
-    """Replace string columns by ``<col>_<level>`` booleans, dropping the first sorted level.
+def level_sets(col: str) -> F.Column:
+    """Aggregate: the distinct non-NULL texts of ``col``, under its own name."""
+    return F.collect_set(col).alias(col)
 
-    Levels are found with one distinct aggregate per column, capped at
-    ``max_levels``; a column with more levels is an error, since an
-    indicator per level would not be a usable feature. NULL is all false.
+
+def with_indicators(df: DataFrame, col: str, baseline: DataFrame, out: str = "indicators") -> DataFrame:
+    """Replace the level sets in ``col`` by the list ``out`` of ``<col>_<level>``, in code point order.
+
+    The list is the sparse form of one 0/1 column per level, so the number of levels has no
+    limit; ``CountVectorizer`` turns it into a vector. ``baseline`` holds one row with the
+    level that gets no indicator, the first of all.
     """
-    cols = cols if cols is not None else [f.name for f in df.schema.fields
-                                          if f.dataType.simpleString() == "string"]
-    out = df
-    for c in cols:
-        levels = [r[0] for r in df.where(F.col(c).isNotNull()).select(c).distinct()
-                  .orderBy(c).limit(max_levels + 1).collect()]
-        if len(levels) > max_levels:
-            raise ValueError(f"column {c} has more than {max_levels} levels")
-        for level in levels[1:]:
-            out = out.withColumn(f"{c}_{level}", F.coalesce(F.col(c) == F.lit(level), F.lit(False)))
-        out = out.drop(c)
-    return out
+    levels = F.array_sort(F.array_remove(F.col(col), F.col("_baseline")))
+    named = F.transform(F.coalesce(levels, F.col(col)), lambda level: F.concat(F.lit(f"{col}_"), level))
+    return (df.crossJoin(F.broadcast(baseline.toDF("_baseline"))).withColumn(out, named).drop(col, "_baseline"))
 
 
 def observed_features(panel: DataFrame, fill: float | None = 0.0,
-                      interactions=(), encode_text: bool = True) -> DataFrame:
+                      interactions=()) -> DataFrame:
     """The observed-month feature table.
 
     Calendar features of the month, customer aggregates over all its months,
     ``lag_1`` (previous active month) and ``rolling_3_mean`` (mean of the three
     previous active months, only when three exist); then NULL features are
-    set to ``fill``.
+    set to ``fill``. Other columns of ``panel`` follow; then the products of the pairs of
+    columns in ``interactions``.
     """
     w = _w()
     frame = w.rowsBetween(-3, -1)
@@ -101,10 +98,6 @@ def observed_features(panel: DataFrame, fill: float | None = 0.0,
         *[F.col(c) for c in panel.columns if c not in ("customer_id", "invoice_month", "target")],
     )
     out = interaction_features(out, interactions)
-    if encode_text:
-        text_cols = [f.name for f in out.schema.fields if f.dataType.simpleString() == "string"]
-        if text_cols:
-            out = one_hot(out, text_cols)
     if fill is not None:
         out = out.fillna(fill)
     return out

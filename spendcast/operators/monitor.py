@@ -239,22 +239,43 @@ def drift_from_daily_means(means: DataFrame, threshold: float = DRIFT_THRESHOLD)
             .withColumn("status", F.lit("DRIFT DETECTED")))
 
 
-def accuracy_by_run(parsed: DataFrame, panel: DataFrame) -> DataFrame:
-    """MSE, MAE and MAPE of logged predictions against actual monthly spend, per daily run.
+def with_actual_spend(parsed: DataFrame, panel: DataFrame) -> DataFrame:
+    """Log rows with ``actual``, the spend of the forecast month; NULL where there is none to compare with.
 
     A prediction forecasts the month ``feat_month`` of the year it was logged in and is
-    matched with the customer's spend in exactly that month, or not at all. There is one
-    run per calendar day from the first to the last with rows; it covers every row logged
-    by the end of that day. MAPE skips zero actuals. ``previous_mse`` is the preceding
-    day's MSE.
+    matched with the customer's spend in exactly that month, or not at all.
     """
     month = F.col("feat_month")
     valid = month.isin(*map(float, range(1, 13))) & (F.abs("prediction") < float("inf"))
-    rows = with_run_day(parsed).select(
-        "run_day", "customer_id", "prediction",
-        F.when(valid, F.make_date(F.year("logged_at"), month.cast("int"), F.lit(1))).alias("invoice_month"))
-    scored = rows.join(panel.select("customer_id", "invoice_month", F.col("target").alias("actual")),
-                       ["customer_id", "invoice_month"], "left")
+    rows = parsed.withColumn(
+        "invoice_month", F.when(valid, F.make_date(F.year("logged_at"), month.cast("int"), F.lit(1))))
+    return rows.join(panel.select("customer_id", "invoice_month", F.col("target").alias("actual")),
+                     ["customer_id", "invoice_month"], "left")
+
+
+def degraded_models(scored: DataFrame, current: DataFrame, limit: float = DRIFT_THRESHOLD) -> DataFrame:
+    """Customers whose own model errs more on logged predictions than it did at training.
+
+    ``scored`` comes from ``with_actual_spend``, ``current`` holds the current training
+    results. Only predictions of the customer's own model count. ``degraded`` says whether
+    the live error exceeds the trained one by more than ``limit``, as a share.
+    """
+    own = scored.where(F.col("model_used") == F.concat(F.lit("customer_"), F.col("customer_id").cast("string"), F.lit("_model")))
+    live = own.where("actual is not null").groupBy("customer_id").agg(
+        F.count("*").alias("n_matched"), F.avg(F.pow(F.col("prediction") - F.col("actual"), 2)).alias("live_mse"))
+    trained = current.where((F.col("status") == "trained") & nan_to_null("mse").isNotNull()).select(
+        "customer_id", F.col("mse").alias("trained_mse"))
+    return live.join(trained, "customer_id").withColumn("degraded", F.col("live_mse") > (1 + limit) * F.col("trained_mse"))
+
+
+def accuracy_by_run(parsed: DataFrame, panel: DataFrame) -> DataFrame:
+    """MSE, MAE and MAPE of logged predictions against actual monthly spend, per daily run.
+
+    There is one run per calendar day from the first to the last with rows; it covers every
+    row logged by the end of that day. MAPE skips zero actuals. ``previous_mse`` is the
+    preceding day's MSE.
+    """
+    scored = with_run_day(with_actual_spend(parsed, panel))
     err = F.col("prediction") - F.col("actual")
     per_day = scored.groupBy("run_day").agg(
         F.count(F.lit(1)).alias("n_pred"),

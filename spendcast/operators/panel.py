@@ -44,6 +44,18 @@ def usable_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull()))
 
 
+def monthly_sums(usable: DataFrame, *aggregates) -> DataFrame:
+    """Exact spend per customer and month of ``usable_lines`` (NULL if all line totals are), plus other ``aggregates``."""
+    return usable.groupBy("customer_id", month_start(F.to_date("invoice_ts")).alias("invoice_month")).agg(
+        F.sum(line_total()).alias("spend"), *aggregates)
+
+
+def as_panel(sums: DataFrame) -> DataFrame:
+    """Monthly sums as panel rows: ``spend`` becomes ``target``, other columns stay."""
+    return sums.select("customer_id", "invoice_month", F.coalesce("spend", F.lit(0)).cast("double").alias("target"),
+                       *[c for c in sums.columns if c not in (*PANEL_KEY, "spend")])
+
+
 def monthly_spend(lines: DataFrame) -> DataFrame:
     """The customer-month panel: ``customer_id, invoice_month, target``.
 
@@ -51,12 +63,7 @@ def monthly_spend(lines: DataFrame) -> DataFrame:
     exact decimal sum of line totals (NULL totals ignored, 0 if all NULL),
     returned as double.
     """
-    spend = (usable_lines(lines)
-             .groupBy(F.col("customer_id"), month_start(F.to_date("invoice_ts")).alias("invoice_month"))
-             .agg(F.sum(line_total()).alias("target_exact")))
-    return spend.select(
-        "customer_id", "invoice_month",
-        F.coalesce(F.col("target_exact"), F.lit(0)).cast("double").alias("target"))
+    return as_panel(monthly_sums(usable_lines(lines)))
 
 
 def with_previous_months(panel: DataFrame, key: str = "customer_id", order: str = "invoice_month",

@@ -164,18 +164,19 @@ def assemble(df: DataFrame, cols, missing: float | None = 0.0, out: str = "featu
     return assembled.drop(*typed_cols)
 
 
-def sized(df: DataFrame, rows_per_partition: int = 200_000, min_rows_per_partition: int = 1_000) -> DataFrame:
-    """Repartition for an iterative fit (one count job).
-
-    One partition per ``rows_per_partition`` rows, but never fewer than the
-    cluster's cores while each partition still holds ``min_rows_per_partition``
-    rows: tree fits are CPU-bound per level, so a small table on one partition
-    leaves every other core idle.
+def sized(df: DataFrame, rows_per_partition: int = 200_000, min_rows_per_partition: int = 1_000,
+          small_partitions: int = 8) -> DataFrame:
+    """Repartition by content for an iterative fit (one count job).
+
+    One partition per ``rows_per_partition`` rows, but up to ``small_partitions`` while each
+    still holds ``min_rows_per_partition`` rows: tree fits are CPU-bound per level, so a small
+    table on one partition leaves every other core idle. Sampling follows partitions and
+    their order, so both depend on the rows alone: equal rows give equal models on any cluster.
     """
     n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(math.ceil(n / rows_per_partition), min(cores, n // min_rows_per_partition), 1)
-    return df.repartition(parts)
+    parts = max(math.ceil(n / rows_per_partition), min(small_partitions, n // min_rows_per_partition), 1)
+    spread = F.xxhash64(*df.columns)
+    return df.repartition(parts, spread).sortWithinPartitions(spread)
 
 
 def global_forest(train: DataFrame, feature_cols=OBSERVED_FEATURES, n_trees: int = 300, max_depth: int = 8,

@@ -21,6 +21,20 @@ from spendcast.sources import snapshots
 from spendcast.sources.tables import read_raw, read_table, table_path
 
 
+#: What the indicators of ``build_country_features`` are, for DuckDB.
+COUNTRY_INDICATORS_SQL = r"""
+WITH kept AS (
+    SELECT customer_id, country, CAST(date_trunc('month', coalesce(
+        CASE WHEN regexp_full_match(invoice_date, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}') THEN try_strptime(invoice_date, '%m/%d/%Y %H:%M') END,
+        CASE WHEN regexp_full_match(invoice_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(invoice_date, '%Y-%m-%d %H:%M:%S') END
+    )) AS DATE) AS invoice_month
+    FROM invoice_lines WHERE customer_id IS NOT NULL)
+SELECT customer_id, invoice_month, coalesce(list_sort(list(DISTINCT 'country_' || country) FILTER (
+    country > (SELECT min(country) FROM kept WHERE invoice_month IS NOT NULL))), []) AS indicators
+FROM kept WHERE invoice_month IS NOT NULL GROUP BY ALL
+"""
+
+
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "invoice_lines")
 
@@ -73,7 +87,7 @@ def write_panel_version(lines: DataFrame, out_root: str, source: str,
                         run_time: datetime | None = None) -> tuple[str, dict]:
     """Aggregate ``lines`` to the panel, write it as a new version, append lineage.
 
-    Returns the written path and the counts of dropped lines.
+    Returns the written path and the counts of dropped lines, which are also stored in ``dropped_lines``.
     """
     spark = lines.sparkSession
     run_time = run_time or datetime.now(timezone.utc)
@@ -82,17 +96,17 @@ def write_panel_version(lines: DataFrame, out_root: str, source: str,
         drops,
         F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
         F.count_if(F.col("invoice_ts").isNull()).alias("bad_date"))
-    spend = (watched.where(F.col("customer_id").isNotNull() & F.col("invoice_ts").isNotNull())
-             .groupBy("customer_id", F.trunc(F.to_date("invoice_ts"), "month").alias("invoice_month"))
-             .agg(F.sum(pnl.line_total()).alias("t"))
-             .select("customer_id", "invoice_month",
-                     F.coalesce("t", F.lit(0)).cast("double").alias("target")))
+    spend = pnl.as_panel(pnl.monthly_sums(watched.where("customer_id is not null and invoice_ts is not null")))
     output = f"{out_root.rstrip('/')}/processed/version={snapshots.version_of(run_time)}"
     rows = snapshots.write_observed(spend, output)
     snapshots.append_manifest(
         snapshots.manifest_row(spark, "preprocess", run_time, source, output, rows, spend.columns),
         f"{out_root.rstrip('/')}/manifest")
-    return output, dict(drops.get)
+    dropped = dict(drops.get)
+    spark.createDataFrame([(output, dropped["null_customer"], dropped["bad_date"])],
+                          "output string, null_customer long, bad_date long").write.mode("append").parquet(
+        f"{out_root.rstrip('/')}/dropped_lines")
+    return output, dropped
 
 
 def preprocess_monthly_panel(spark: SparkSession, root: str, out_root: str | None = None,
@@ -119,6 +133,22 @@ def build_observed_features(spark: SparkSession, root: str, out_root: str | None
     return spark.read.parquet(output)
 
 
+def country_features(lines: DataFrame, interactions=()) -> DataFrame:
+    """Observed-month features with the countries of each month's lines as ``indicators``.
+
+    ``interactions`` names pairs of numeric columns whose products are added.
+    """
+    usable = pnl.usable_lines(lines)
+    panel_rows = pnl.as_panel(pnl.monthly_sums(usable, feat.level_sets("country")))
+    return feat.with_indicators(feat.observed_features(panel_rows, interactions=interactions), "country",
+                                usable.agg(F.min("country")))
+
+
+def build_country_features(spark: SparkSession, root: str) -> DataFrame:
+    """Customer-month features with country indicators, as input for global models."""
+    return country_features(invoice_lines(spark, root))
+
+
 def point_in_time_customer_aggregates(spark: SparkSession, root: str) -> DataFrame:
     """Customer aggregates over earlier months only."""
     return feat.point_in_time_aggregates(panel(spark, root))

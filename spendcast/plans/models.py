@@ -9,6 +9,7 @@ global models, a Parquet table of model rows for the per-customer ones.
 from __future__ import annotations
 
 import json
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
@@ -186,7 +187,8 @@ def score_routed(rows: DataFrame, local_models: DataFrame, global_model, key: st
 def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime, run_id: str | None = None) -> None:
     """Add every scored row to the prediction log as the part of one run.
 
-    Logging a run again replaces its part, so a resumed job leaves one row per request.
+    Logging a run again under its ``run_id`` replaces its part, so a resumed job leaves one
+    row per request. Without one, each call is a run of its own.
     """
     feats = F.to_json(F.create_map(*[x for c in feat.OBSERVED_FEATURES for x in (F.lit(c), F.col(c).cast("double"))]))
     stamp = logged_at.strftime("%Y%m%d_%H%M%S")
@@ -195,7 +197,7 @@ def log_predictions(scored: DataFrame, log_root: str, logged_at: datetime, run_i
                  F.lit(f"_{stamp}.json")).alias("log_file"),
         F.lit(logged_at).cast("timestamp").alias("logged_at"), "customer_id", feats.alias("features"),
         "prediction", "model_used")
-    record.withColumn("run_id", F.lit(run_id or stamp)).write.mode("overwrite") \
+    record.withColumn("run_id", F.lit(run_id or f"{stamp}-{uuid.uuid4().hex}")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(log_root)
 
 
@@ -276,3 +278,55 @@ def route_best_model(spark: SparkSession, root: str, out_root: str | None = None
     out_root = out_root or new_run_dir(spark, "best-route")
     routes = route(paired_evaluation(spark, root, out_root, n=n))
     return materialise(routes, f"{out_root}/registry_routes")
+
+
+def fit_best_models(features: DataFrame, out_root: str, n_trees: int = 300, max_depth: int = 8) -> DataFrame:
+    """Fit and save every customer's forest, a global one, and the choice between them per customer.
+
+    The global forest learns from all rows but the later months that local models are tested
+    on, so both are compared on rows that neither has seen. Returns the choices:
+    ``customer_id, local_mse, global_mse, use_local`` for each customer with a local model.
+    """
+    local = fit_local_forests(features, out_root)
+    split = splits.time_split_head(features).withColumn(
+        "is_test", F.col("is_test") & (F.col("n_rows") >= splits.FOREST_MIN_MONTHS))
+    split = materialise(split, f"{out_root}/best_split")
+    model = tr.global_forest(split.where(~F.col("is_test")), n_trees=n_trees, max_depth=max_depth)
+    model.write().overwrite().save(f"{out_root}/models/global")
+    errors = tr.score_global(model, split.where("is_test"), feat.OBSERVED_FEATURES).groupBy("customer_id").agg(
+        F.avg(F.pow(F.col("target") - F.col("prediction"), 2)).alias("global_mse"))
+    choices = local.where("status = 'trained'").select("customer_id", F.col("mse").alias("local_mse")).join(
+        errors, "customer_id", "left")
+    return materialise(choices.withColumn("use_local", F.coalesce(F.col("local_mse") < F.col("global_mse"), F.lit(False))),
+                       f"{out_root}/models/choices")
+
+
+def score_with_best_models(requests: DataFrame, models_root: str, log_root: str | None = None,
+                           run_time: datetime | None = None) -> DataFrame:
+    """Score requests from what ``fit_best_models`` saved under ``models_root``; nothing is trained.
+
+    A chosen model that is missing, or a missing global one, fails the run. Every scored
+    request goes to the prediction log at ``log_root``, if given.
+    """
+    spark = requests.sparkSession
+    choices = spark.read.parquet(f"{models_root}/models/choices").where("use_local").select("customer_id")
+    local = spark.read.parquet(f"{models_root}/models/local").select("customer_id", "model")
+    chosen = choices.join(local, "customer_id", "left").withColumn("status", F.lit("trained"))
+    scored = score_routed(requests, chosen, load_global_forest(f"{models_root}/models/global"), "request_id")
+    if log_root:
+        scored = materialise(scored, f"{log_root}/scored-{uuid.uuid4().hex}")
+        log_predictions(scored, f"{log_root}/prediction_log", run_time or datetime.now(timezone.utc))
+    return scored.select("request_id", "customer_id", "model_used", "prediction")
+
+
+def score_requests_best_model(spark: SparkSession, root: str, out_root: str | None = None,
+                              models_root: str | None = None) -> DataFrame:
+    """Score every request with the customer's own model where it beat the global one, else with the global one.
+
+    ``models_root`` names the output folder of an earlier run whose models to use; without it they are trained first.
+    """
+    out_root = out_root or new_run_dir(spark, "score-best")
+    if not models_root:
+        models_root = out_root
+        fit_best_models(materialise(feat.observed_features(panel(spark, root)), f"{out_root}/features"), out_root)
+    return score_with_best_models(read_table(spark, root, "score_requests"), models_root, out_root)

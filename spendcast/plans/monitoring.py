@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from spendcast.operators import monitor as mon
 from spendcast.operators import panel as pnl
+from spendcast.operators.registry import current_results
 from spendcast.session import new_run_dir
 from spendcast.sources.tables import SCHEMAS, read_or_empty, read_table, table_path
 
@@ -63,11 +64,32 @@ def daily_monitor_history(spark: SparkSession, root: str, out_root: str | None =
     return stored.select("run_day", *mon.STATS_COLUMNS)
 
 
-def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
-    """Accuracy of logged predictions against actual monthly spend, per daily run."""
+def actual_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The panel of both years' invoice lines."""
     lines = read_table(spark, root, "invoice_lines").unionByName(
         spark.read.schema(SCHEMAS["invoice_lines"]).parquet(table_path(root, "invoice_lines_2025")))
-    return mon.accuracy_by_run(parse_prediction_log(spark, root), pnl.monthly_spend(pnl.with_invoice_time(lines)))
+    return pnl.monthly_spend(lines)
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of logged predictions against actual monthly spend, per daily run."""
+    parsed = mon.flatten_features(prediction_log(spark, root), ["month"])
+    return mon.accuracy_by_run(parsed, actual_spend(spark, root))
+
+
+def degraded_model_alerts(spark: SparkSession, root: str, out_root: str | None = None,
+                          limit: float = mon.DRIFT_THRESHOLD) -> DataFrame:
+    """Live against training error of every customer's own model; a text file gets a line per degraded one."""
+    parsed = mon.flatten_features(prediction_log(spark, root), ["month"])
+    current = current_results(read_table(spark, root, "training_metrics"))
+    found = mon.degraded_models(mon.with_actual_spend(parsed, actual_spend(spark, root)), current, limit)
+    path = f"{out_root or new_run_dir(spark, 'degraded-models')}"
+    found.write.mode("errorifexists").parquet(f"{path}/model_errors")
+    found = spark.read.parquet(f"{path}/model_errors")
+    message = F.format_string("customer %d: live error %.2f exceeds training error %.2f by more than %.0f%%", "customer_id",
+                              "live_mse", "trained_mse", F.lit(100 * limit))
+    write_alerts(found.where("degraded").select(message.alias("message")), f"{path}/alerts")
+    return found
 
 
 @dataclass

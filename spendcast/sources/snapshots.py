@@ -7,13 +7,16 @@ come from an ``Observation`` on the write itself, so no second scan is made.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spendcast.sources.tables import INVOICE_COLUMNS, SCHEMAS, read_or_empty
+from spendcast.functions.dates import invoice_time
+from spendcast.sources.files import exists, publish, remove_own
+from spendcast.sources.tables import INVOICE_COLUMNS, SCHEMAS, read_or_empty, scan_csv
 
 MANIFEST_SCHEMA = SCHEMAS["version_manifest"]
 
@@ -99,6 +102,38 @@ def ingest_snapshot(df: DataFrame, root: str, run_time: datetime | None = None,
     return spark.createDataFrame([("ingest", version, run_time, rows, list(df.columns))], schema)
 
 
+def ingest_csv(spark: SparkSession, path: str, root: str, schema: T.StructType, run_time: datetime | None = None,
+               strict_dates: str | None = None) -> DataFrame:
+    """Store headed CSV files as a typed snapshot version and record lineage; returns the stored rows.
+
+    The rows are written aside first. Only when every file has been read whole does the
+    snapshot get its version, so a missing file or column, a value of the wrong type or an
+    export without records fails and stores nothing. ``strict_dates`` names a column of
+    invoice times; text there that is no time, or NULL, then fails the run as well.
+    """
+    run_time = run_time or datetime.now(timezone.utc)
+    rows = scan_csv(spark, path, schema)
+    output = f"{root.rstrip('/')}/raw/version={version_of(run_time)}"
+    if exists(spark, output):
+        raise FileExistsError(f"{output} exists already")
+    staged = f"{root.rstrip('/')}/staged/{uuid.uuid4().hex}"
+    seen = Observation()
+    bad = invoice_time(strict_dates).isNull() if strict_dates else F.lit(False)
+    try:
+        rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).write.parquet(staged)
+        if not seen.get["rows"]:
+            raise ValidationError("input has no rows")
+        if seen.get["bad"]:
+            raise ValidationError(f"{seen.get['bad']} rows have no usable {strict_dates}")
+        publish(spark, staged, output)
+    except Exception:
+        remove_own(spark, staged)
+        raise
+    append_manifest(manifest_row(spark, "ingest", run_time, path, output, seen.get["rows"], schema.fieldNames()),
+                    f"{root.rstrip('/')}/manifest")
+    return spark.read.schema(schema).parquet(output)
+
+
 def latest_versions(manifest: DataFrame, stage: str | None = None) -> DataFrame:
     """Per stage, the newest manifest row: greatest created_at, then output, then file name.
 

@@ -6,6 +6,10 @@ return the declared columns only, so column pruning reaches the scan.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -102,10 +106,30 @@ CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a headed CSV; with no schema the types are inferred. A missing path fails."""
-    reader = spark.read.options(**CSV_OPTIONS, multiLine=True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path)
+    """Read headed CSV files; with no schema the types are inferred. A missing path fails.
+
+    With a schema, each file's columns are found by its own header, in any order, and other
+    columns are left out. A column of the schema that a file lacks fails, as does a value
+    that does not fit its type. An empty field is NULL, a quoted one empty text.
+    """
+    if schema is None:
+        return spark.read.options(**CSV_OPTIONS, multiLine=True, inferSchema=True).csv(path)
+    # No text equals this mark, so only unquoted empty fields become NULL.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=True, nullValue=f"null-{uuid.uuid4()}", emptyValue="")
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(8) as pool:
+        for file, header in zip(files, pool.map(lambda file: tuple(reader.csv(file).columns), files)):
+            layouts.setdefault(header, []).append(file)
+    parts = []
+    for header, named in layouts.items():
+        missing = [name for name in schema.fieldNames() if name not in header]
+        if missing:
+            raise ValueError(f"missing required columns: {', '.join(missing)} in {named[0]}")
+        typed = T.StructType([schema[name] if name in schema.fieldNames() else T.StructField(name, T.StringType())
+                              for name in header])
+        parts.append(reader.schema(typed).option("mode", "FAILFAST").csv(named).select(*schema.fieldNames()))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
 
 
 def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -113,7 +137,7 @@ def export_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType,
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str,
                   fmt: str = "parquet") -> DataFrame:
     """Read a stored table, or an empty one with ``schema`` when nothing is stored yet."""
     try:

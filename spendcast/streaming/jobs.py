@@ -24,6 +24,7 @@ from spendcast.streaming import changelog
 PANEL_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
                              T.StructField("invoice_month", T.DateType()),
                              T.StructField("target", T.DoubleType())])
+CHANGES_SCHEMA = T.StructType([*PANEL_SCHEMA, T.StructField("change_no", T.LongType())])
 STATS_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),
                              T.StructField("model_type", T.StringType()),
                              T.StructField("mean_prediction", T.DoubleType()),
@@ -81,24 +82,28 @@ def _drain(writer, checkpoint: str):
     return query
 
 
-def monthly_spend_stream(lines: DataFrame, out_root: str, checkpoint: str | None = None) -> DataFrame:
+def monthly_spend_stream(lines: DataFrame, out_root: str, checkpoint: str | None = None,
+                         compact_every: int = 100) -> DataFrame:
     """Keep the customer-month panel current from a stream of invoice lines.
 
     Lines with a bad date go to a quarantine table; lines without a customer
-    are dropped as in the batch panel. Returns the current panel.
+    are dropped as in the batch panel. After every ``compact_every`` batches their
+    changes are folded into one table. Returns the current panel.
     """
     spark = lines.sparkSession
     checkpoint = checkpoint or f"{out_root}/checkpoints"
-    changes = f"{out_root}/panel_changes"
-    spend = (pnl.usable_lines(lines)
-             .groupBy("customer_id", F.trunc(F.to_date("invoice_ts"), "month").alias("invoice_month"))
-             .agg(F.sum(pnl.line_total()).alias("t"))
-             .select("customer_id", "invoice_month", F.coalesce("t", F.lit(0)).cast("double").alias("target")))
-    _drain(spend.writeStream.outputMode("update")
-           .foreachBatch(lambda df, bid: changelog.write_batch(df, bid, changes)), f"{checkpoint}/panel")
+    table = changelog.KeyedTable(spark, f"{out_root}/panel", T.StructType([*PANEL_SCHEMA, T.StructField("batch_id", T.LongType())]),
+                                 pnl.PANEL_KEY, "batch_id")
+
+    def sink(df: DataFrame, batch_id: int) -> None:
+        table.add(df.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"{batch_id:012d}")
+        if batch_id % compact_every == compact_every - 1:
+            table.compact()
+
+    _drain(pnl.monthly_spend(lines).writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/panel")
     _drain(pnl.quarantine_bad_dates(lines).writeStream.format("parquet")
            .option("path", f"{out_root}/quarantine"), f"{checkpoint}/quarantine")
-    return changelog.current(spark, changes, PANEL_SCHEMA, ["customer_id", "invoice_month"])
+    return table.current().drop("batch_id")
 
 
 def monitor_stream(log: DataFrame, out_root: str, checkpoint: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -176,6 +181,14 @@ def score_stream(requests: DataFrame, local_models: DataFrame, global_model, out
     return changelog.current(spark, log_path, LOG_SCHEMA, ["request_id"])
 
 
+def compact_stream_tables(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Fold all changes of the streamed spend panel into its current table: the latest change per customer and month."""
+    out_root = out_root or new_run_dir(spark, "panel-compaction")
+    table = changelog.KeyedTable(spark, f"{out_root}/panel", CHANGES_SCHEMA, pnl.PANEL_KEY, "change_no")
+    table.add(spark.read.parquet(table_path(root, "panel_changes")), "panel-changes")
+    return table.compact()
+
+
 def stream_monthly_spend(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The customer-month panel kept current from invoice lines read as a stream."""
     out_root = out_root or new_run_dir(spark, "stream-panel")

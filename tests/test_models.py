@@ -173,9 +173,11 @@ def test_full_run_resumes(spark, sf001, tmp_path):
     assert [r.row_count for r in again] == [r.row_count for r in first]
 
 
-def test_sized_spreads_small_tables_over_the_cores(spark):
-    cores = spark.sparkContext.defaultParallelism
-    assert tr.sized(spark.range(cores * 1_000)).rdd.getNumPartitions() == cores
+def test_sized_follows_rows_alone(spark):
+    assert tr.sized(spark.range(5_000)).rdd.getNumPartitions() == 5
+    assert tr.sized(spark.range(50_000)).rdd.getNumPartitions() == 8
+    parts = lambda df: tr.sized(df, small_partitions=3).rdd.glom().collect()
+    assert parts(spark.range(4_000).repartition(7)) == parts(spark.range(4_000).orderBy(F.desc("id")))
     assert tr.sized(spark.range(999)).rdd.getNumPartitions() == 1
     assert tr.sized(spark.range(0)).rdd.getNumPartitions() == 1
     assert tr.sized(spark.range(10_000), rows_per_partition=1_000,
