@@ -19,8 +19,10 @@ SIMILARITY = 0.75
 FINGERPRINT_BITS = 64
 #: Passages at the similarity limit differ from an item in about 7 bits, deviation 2.5.
 RADIUS = 19
-#: Benchmark shingles up to this number are sent to every task; more are joined by key.
+#: Benchmark shingles and their places, or ids of documents with a hit, are sent to every task
+#: up to this number; more are joined by key.
 BROADCAST_SHINGLES = 1_000_000
+WINDOWS_AT_ONCE = 4096
 
 
 def words_of(text: Column) -> Column:
@@ -96,25 +98,33 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     .groupBy("shingle").agg(F.collect_set(F.struct("offset", "n_words")).alias("places"),
                                             (1 / F.countDistinct("item_id")).alias("weight")), "benchmark-shingles")
     known = places.select("shingle", "places")
-    if places.count() <= BROADCAST_SHINGLES:
+    if (places.agg(F.sum(1 + F.size("places"))).first()[0] or 0) <= BROADCAST_SHINGLES:
         known = F.broadcast(known)
 
     texts = documents_of(docs).where("doc_id is not null").select("doc_id", words_of(F.col("text")).alias("words"))
     short = short_passages(texts, all_items)
-    texts = texts.select("doc_id", "words", shingles_of(F.col("words")).alias("shingles"))
     # The outer form keeps the optimiser from testing the array's size by computing it anew.
-    hits = texts.select("doc_id", F.posexplode_outer("shingles").alias("at", "shingle")).join(known, "shingle").select(
-        "doc_id", "at", F.explode("places").alias("place"))
+    hits = texts.select("doc_id", F.posexplode_outer(shingles_of(F.col("words"))).alias("at", "shingle")).join(
+        known, "shingle").select("doc_id", "at", F.explode("places").alias("place"))
     starts = stored(hits.select(
         "doc_id", F.greatest(F.lit(0), F.col("at") - F.col("place.offset")).alias("first_word"),
         F.col("place.n_words").alias("n_words")).distinct(), "benchmark-places")
-    windows = texts.join(starts.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("places")),
-                         "doc_id").select("doc_id", "words", "shingles", F.explode_outer("places").alias("place")).select(
-        "doc_id", "place.first_word", "place.n_words", "words", "shingles")
-    size = F.col("n_words")
-    windows = windows.select(
-        "doc_id", "first_word", "n_words", F.transform(F.slice("words", F.col("first_word") + 1, size), lambda w: F.xxhash64(w)).alias("hashes"),
-        F.slice("shingles", F.col("first_word") + 1, size - SHINGLE_WORDS + 1).alias("shingles"))
+
+    # From here on only documents with a hit count, and words only by their hashes.
+    holders = stored(starts.select("doc_id").distinct(), "benchmark-holders")
+    if holders.count() <= BROADCAST_SHINGLES:
+        holders = F.broadcast(holders)
+    held = documents_of(docs).join(holders, "doc_id", "left_semi").select("doc_id", words_of(F.col("text")).alias("words"))
+    held = stored(held.select("doc_id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"),
+                              shingles_of(F.col("words")).alias("shingles")), "benchmark-texts")
+    # A long text's windows come in several rows, each cut out of it before the rows multiply.
+    near_starts = starts.groupBy("doc_id", F.floor(F.col("first_word") / WINDOWS_AT_ONCE).alias("part")).agg(
+        F.collect_list(F.struct("first_word", "n_words")).alias("places"))
+    cut = F.transform("places", lambda p: F.struct(
+        p["first_word"].alias("first_word"), p["n_words"].alias("n_words"),
+        F.slice("hashes", p["first_word"] + 1, p["n_words"]).alias("hashes"),
+        F.slice("shingles", p["first_word"] + 1, p["n_words"] - SHINGLE_WORDS + 1).alias("shingles")))
+    windows = held.join(near_starts, "doc_id").select("doc_id", F.explode_outer(cut).alias("w")).select("doc_id", "w.*")
     windows = stored(windows.dropDuplicates(["doc_id", "first_word", "n_words"]), "benchmark-windows")
     windows = stored(windows.withColumn("fingerprint", simhash(F.col("hashes"))).drop("hashes"), "fingerprints")
 

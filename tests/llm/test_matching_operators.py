@@ -117,6 +117,42 @@ def test_decontamination_finds_copies_and_leaves_others(spark):
     assert {r.doc_id: r.first_word for r in found} == {0: 30, 1: 0, 2: 30}
 
 
+def test_decontamination_of_a_text_made_of_items(spark):
+    random = np.random.default_rng(12)
+    items = [words(random, 30) for _ in range(20)]
+    long = " ".join(" ".join(items[i]) for i in random.integers(0, 19, 7000))
+    assert len(long) > 1_000_000
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    found = benchmark_passages(docs(spark, [(2**53 + 1, long), (None, long)]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.similarity) for r in found} == {(2**53 + 1, i, 1.0) for i in range(19)}
+    assert benchmark_passages(docs(spark, [(1, long)]).limit(0), benchmark).count() == 0
+    assert benchmark_passages(docs(spark, [(1, long)]), benchmark.limit(0)).count() == 0
+
+
+def test_decontamination_equals_brute_force(spark):
+    random = np.random.default_rng(13)
+    items = [words(random, n) for n in (8, 20, 20, 45)]
+    rows = []
+    for i in range(80):
+        part = list(items[i % 4])
+        for at in random.integers(0, len(part), i % 3):
+            part[at] = f"new{at}"
+        rows.append((i, " ".join([*words(random, i % 7), *part, *words(random, 12)])))
+    expected = set()
+    for i, text in rows:
+        said = text.split()
+        for item, part in enumerate(items):
+            wanted = {tuple(part[k:k + 5]) for k in range(len(part) - 4)}
+            for start in range(len(said) - len(part) + 1):
+                window = said[start:start + len(part)]
+                here = {tuple(window[k:k + 5]) for k in range(len(part) - 4)}
+                if len(wanted & here) >= 0.75 * len(wanted | here):
+                    expected.add((i, item))
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_passages(docs(spark, rows), benchmark).collect()} == expected
+    assert expected
+
+
 def test_short_benchmark_items_match_word_for_word(spark):
     benchmark = spark.createDataFrame([(0, "Tiny item"), (1, "one, two three four"), (2, "Lone"), (3, "tiny item"), (4, "...")],
                                       "item_id long, text string")
