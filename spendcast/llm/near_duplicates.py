@@ -5,10 +5,11 @@ sets into common buckets; the samples folded into a parity bitmap (an odd sketch
 the XOR population count of two sketches estimate high similarities, which discards most
 candidates before the full sets are compared.
 
-Within a bucket every set is first compared with one pivot. Only buckets whose sets then
-still lie in several components compare the rest, across components, so a large group of
-copies costs comparisons about in proportion to its size and no link between components
-is missed.
+Within a bucket every set is first compared with a few pivots. Only buckets whose sets then
+still lie in several components compare the rest, across components: first just the closest
+pairs that would join them, and at last all pairs between components that are still apart.
+So a large group of copies yields candidates about in proportion to its size, and no link
+between components is missed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
@@ -34,6 +35,9 @@ SKETCH_BITS = 4096
 #: candidate beyond the limit is more than four deviations away.
 SKETCH_LIMIT = 560
 BLOCK_NODES = 256
+PIVOTS = 8
+#: How many times over the candidates of a round may join the same components.
+SPANNING_TREES = 2
 
 _RANDOM = np.random.default_rng(20240229)
 _FACTORS = _RANDOM.integers(0, 2**31, SAMPLES, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -169,8 +173,30 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def first_pivots(placed: DataFrame) -> DataFrame:
-    """The smallest node of every bucket; buckets of the same copies mostly share it."""
-    return placed.where("node = pivot")
+    """The smallest nodes of every bucket; buckets of the same copies mostly share them."""
+    order = Window.partitionBy("band").orderBy("node")
+    return placed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PIVOTS).drop("place")
+
+
+def joining_pairs(left: np.ndarray, right: np.ndarray, trees: int) -> list[int]:
+    """Places of the first pairs of labels that join labels not joined yet, ``trees`` times over."""
+    parents: list[dict[int, int]] = [{} for _ in range(trees)]
+
+    def root(parent: dict[int, int], label: int) -> int:
+        while (above := parent.get(label, label)) != label:
+            parent[label] = parent.get(above, above)
+            label = above
+        return label
+
+    chosen = []
+    for at, (a, b) in enumerate(zip(left.tolist(), right.tolist())):
+        for parent in parents:
+            x, y = root(parent, a), root(parent, b)
+            if x != y:
+                parent[x] = y
+                chosen.append(at)
+                break
+    return chosen
 
 
 def blocks(placed: DataFrame) -> DataFrame:
@@ -181,23 +207,31 @@ def blocks(placed: DataFrame) -> DataFrame:
         "band", F.col("m.node").alias("nodes"), F.col("m.label").alias("labels"), F.col("m.sketch").alias("sketches"))
 
 
-def alike_pairs(nodes: DataFrame, partners: DataFrame) -> DataFrame:
-    """Pairs with a common bucket, different labels and close sketches: ``a, b, a_label, b_label``."""
+def alike_pairs(nodes: DataFrame, partners: DataFrame, trees: int | None) -> DataFrame:
+    """Pairs with a common bucket, different labels and close sketches: ``a, b, a_label, b_label``.
+
+    With ``trees``, only the closest pairs that join labels, so many times over, in each two blocks.
+    """
     def bits(sketches: np.ndarray) -> np.ndarray:
         return np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            found = [np.zeros((0, 4), np.int64)]
             for row in batch.itertuples(index=False):
-                left, right = bits(row.sketches), bits(row.partner_sketches)
+                left, right, near = bits(row.sketches), bits(row.partner_sketches), []
                 for at, sketch in enumerate(left):
                     others = np.flatnonzero(row.partner_labels != row.labels[at])
-                    near = np.bitwise_count(right[others] ^ sketch).sum(axis=1, dtype=np.int64) <= SKETCH_LIMIT
-                    found += [(row.nodes[at], row.partners[i], row.labels[at], row.partner_labels[i])
-                              for i in others[near]]
-            found = {(a, b, x, y) if a < b else (b, a, y, x) for a, b, x, y in found}
-            yield pd.DataFrame(list(found), columns=["a", "b", "a_label", "b_label"], dtype="int64")
+                    apart = np.bitwise_count(right[others] ^ sketch).sum(axis=1, dtype=np.int64)
+                    close = apart <= SKETCH_LIMIT
+                    near.append(np.column_stack((apart[close], np.full(close.sum(), at), others[close])))
+                apart, i, j = np.concatenate(near).T
+                pairs = np.column_stack((row.nodes[i], row.partners[j], row.labels[i], row.partner_labels[j]))
+                if trees:
+                    pairs = pairs[np.argsort(apart, kind="stable")]
+                    pairs = pairs[joining_pairs(pairs[:, 2], pairs[:, 3], trees)]
+                found.append(np.where(pairs[:, :1] < pairs[:, 1:2], pairs, pairs[:, [1, 0, 3, 2]]))
+            yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "a_label", "b_label"])
 
     met = blocks(nodes).join(stored(blocks(partners), "partner-blocks").toDF(
         "band", "partners", "partner_labels", "partner_sketches"), "band")
@@ -235,12 +269,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "node", F.coalesce("shared", "label").alias("label"))
     labels = stored(labels, "labels")
 
-    for choose in (first_pivots, None):
+    for choose, trees in ((first_pivots, SPANNING_TREES), (None, SPANNING_TREES), (None, None)):
         placed = members.join(labels, "node").join(sets.select("node", "sketch"), "node")
         split = stored(members.join(labels, "node").groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
                        .where("least < most").select("band"), "split-buckets")
         placed = stored(placed.join(split, "band"), "split-members")
-        pairs = stored(alike_pairs(placed, choose(placed) if choose else placed), "candidate-pairs")
+        pairs = stored(alike_pairs(placed, choose(placed) if choose else placed, trees), "candidate-pairs")
         links = confirmed(pairs, sets).join(pairs, ["a", "b"])
         merged = connected_components(links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
         labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")

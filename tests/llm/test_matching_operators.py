@@ -6,7 +6,7 @@ import numpy as np
 
 from spendcast.llm.components import connected_components
 from spendcast.llm.decontamination import benchmark_passages
-from spendcast.llm.near_duplicates import near_duplicates
+from spendcast.llm.near_duplicates import alike_pairs, near_duplicates, shingle_sets
 from spendcast.llm.neighbours import nearest_neighbours
 from spendcast.llm.repeated_text import split_known, without_repeats
 
@@ -59,6 +59,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(docs(spark, rows).limit(0)).count() == 0
 
 
+def test_candidates_of_a_large_group_grow_with_its_size(spark):
+    random = np.random.default_rng(14)
+    base, rows = words(random, 400), []
+    for i in range(900):
+        text = list(base)
+        for at in random.integers(0, len(text), 4):
+            text[at] = f"edit{i}-{at}"
+        rows.append((i, " ".join(text)))
+    sets = shingle_sets(docs(spark, rows)).selectExpr("1L AS band", "node", "node AS label", "sketch").cache()
+    everything, joining = (alike_pairs(sets, sets, trees).count() for trees in (None, 2))
+    assert everything > 100_000 and joining < 20 * len(rows)
+    assert {r.component_id for r in near_duplicates(docs(spark, rows)).collect()} == {0}
+
+
 def test_near_copies_of_every_text_of_an_id_are_linked(spark):
     random = np.random.default_rng(11)
     texts = [words(random, 80) for _ in range(6)]
