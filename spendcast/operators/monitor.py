@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from spendcast.functions.text import is_json_object
 from spendcast.functions.dates import utc_day
@@ -31,15 +30,33 @@ def nan_to_null(col: str | F.Column) -> F.Column:
     return F.when(~F.isnan(c), c)
 
 
+def feature_values(features: F.Column) -> F.Column:
+    """The numbers of a JSON object by name, as a map of variants; NULL for any other text."""
+    values = F.when(is_json_object(features), F.try_variant_get(F.try_parse_json(features), "$", "map<string,variant>"))
+    return F.map_filter(values, lambda _, v: F.regexp_like(F.schema_of_variant(v), F.lit("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")))
+
+
+def monitored_values(log: DataFrame) -> DataFrame:
+    """The log as rows ``run_day, feature, value``: the customer id, the prediction and every feature.
+
+    Features need no list beforehand, so one that a later record brings is monitored from
+    then on; names may hold any character and differ only in case.
+    """
+    named = F.transform(F.map_entries(feature_values(F.col("features"))), lambda e: F.struct(
+        F.concat(F.lit("feat_"), e["key"]).alias("feature"), F.try_variant_get(e["value"], "$", "double").alias("value")))
+    own = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value"))
+                    for c in ("customer_id", "prediction")])
+    rows = with_run_day(log).select("run_day", F.explode(F.concat(own, F.coalesce(named, F.array()))).alias("x"))
+    return rows.select("run_day", "x.feature", nan_to_null(F.col("x.value")).alias("value"))
+
+
 def feature_keys(log: DataFrame, col: str = "features") -> list[str]:
     """Keys whose value is a JSON number in at least one record, in feature order.
 
     One aggregate over the log; only key names reach the driver.
     """
-    objects = log.where(is_json_object(F.col(col))).select(F.try_parse_json(col).alias("object"))
-    entries = objects.lateralJoin(log.sparkSession.tvf.variant_explode(F.col("object").outer()))
-    numbers = entries.where(F.regexp_like(F.schema_of_variant("value"), F.lit("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")))
-    numeric = [r["key"] for r in numbers.select("key").distinct().collect()]
+    names = log.select(F.explode(F.map_keys(feature_values(F.col(col)))).alias("key")).distinct()
+    numeric = [r["key"] for r in names.collect()]
     known = [k for k in OBSERVED_FEATURES if k in numeric]
     return known + sorted(k for k in numeric if k not in OBSERVED_FEATURES)
 
@@ -50,39 +67,14 @@ def flatten_features(log: DataFrame, keys: list[str] | None = None, col: str = "
     base = [F.col(c) for c in ("log_file", "logged_at", "customer_id")]
     base += [nan_to_null("prediction").alias("prediction"), F.col("model_used"),
              is_json_object(F.col(col)).alias("parse_ok")]
-    if not keys:
-        return log.select(*base)
-    schema = T.StructType([T.StructField(k, T.DoubleType()) for k in keys])
-    parsed = log.select(*base, F.from_json(F.col(col), schema).alias("_j"))
-    j = F.when(F.col("parse_ok"), F.col("_j"))
-    return parsed.select(*[F.col(c) for c in parsed.columns if c != "_j"],
-                         *[nan_to_null(j.getField(k)).alias(f"feat_{k}") for k in keys])
+    parsed = log.select(*base, feature_values(F.col(col)).alias("_values"))
+    value = lambda key: F.try_variant_get(F.try_element_at("_values", F.lit(key)), "$", "double")
+    return parsed.select(*parsed.columns[:-1], *[nan_to_null(value(k)).alias(f"feat_{k}") for k in keys])
 
 
-def numeric_columns(parsed: DataFrame) -> list[str]:
-    """The monitored columns: the key, the prediction and every feature column."""
-    return ["customer_id", "prediction"] + [c for c in parsed.columns if c.startswith("feat_")]
-
-
-def _stack(df: DataFrame, names: list[str], value_cols: list[str], out: list[str]) -> DataFrame:
-    """Unpivot ``len(names)`` groups of columns into rows keyed by ``feature``."""
-    per = len(value_cols)
-    args = ", ".join(
-        f"'{n}', " + ", ".join(f"`{v}_{i}`" for v in value_cols) for i, n in enumerate(names))
-    keep = [c for c in df.columns if not any(c.startswith(f"{v}_") for v in value_cols)]
-    return df.select(*keep, F.expr(f"stack({len(names)}, {args}) AS (feature, {', '.join(out)})")) \
-        if per else df
-
-
-def feature_means(parsed: DataFrame) -> DataFrame:
-    """Mean and count of non-NULL values of every monitored column (one pass)."""
-    cols = numeric_columns(parsed)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.avg(F.col(c).cast("double")).alias(f"mean_{i}"), F.count(c).alias(f"n_{i}")]
-    wide = parsed.agg(*aggs)
-    return _stack(wide, cols, ["mean", "n"], ["mean", "n_values"]).select(
-        "feature", F.col("mean").cast("double"), F.col("n_values").cast("bigint"))
+def feature_means(log: DataFrame) -> DataFrame:
+    """Mean and count of non-NULL values of every monitored field of the log (one pass)."""
+    return monitored_values(log).groupBy("feature").agg(F.avg("value").alias("mean"), F.count("value").alias("n_values"))
 
 
 def _first_model_key():
@@ -206,24 +198,21 @@ def daily_history(log: DataFrame) -> DataFrame:
     return cum
 
 
-def daily_feature_means(parsed: DataFrame) -> DataFrame:
-    """Cumulative mean of every monitored column at the end of each day with rows."""
-    cols = numeric_columns(parsed)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.sum(F.col(c).cast("double")).alias(f"sum_{i}"), F.count(c).alias(f"n_{i}")]
-    per_day = with_run_day(parsed).groupBy("run_day").agg(*aggs)
-    long = _stack(per_day, cols, ["sum", "n"], ["s", "n"])
+def daily_sums(log: DataFrame) -> DataFrame:
+    """Sum and count of every monitored field per day: ``run_day, feature, s, n``."""
+    return monitored_values(log).groupBy("run_day", "feature").agg(F.sum("value").alias("s"), F.count("value").alias("n"))
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """Cumulative mean per feature at the end of each day on which it occurs."""
     w = Window.partitionBy("feature").orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
-    return long.select("run_day", "feature",
-                       F.try_divide(F.sum("s").over(w), F.sum("n").over(w)).alias("mean"),
+    return sums.select("run_day", "feature", F.try_divide(F.sum("s").over(w), F.sum("n").over(w)).alias("mean"),
                        F.sum("n").over(w).alias("n_values"))
 
 
-def daily_drift(parsed: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
+def daily_drift(log: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Each day's run compared with the previous day's cumulative means."""
-    means = daily_feature_means(parsed)
-    return drift_from_daily_means(means, threshold)
+    return drift_from_daily_means(means_from_sums(daily_sums(log)), threshold)
 
 
 def drift_from_daily_means(means: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:

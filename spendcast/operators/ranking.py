@@ -36,11 +36,24 @@ def global_positions(df: DataFrame, order: str, out: str = "_pos",
 
 
 def exact_median(df: DataFrame, col: str) -> DataFrame:
-    """One row ``median``: the middle value, or the mean of the two middle values; NULL if empty."""
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).alias("_v"))
-    ranked = global_positions(values, "_v")
-    total = values.agg(F.count(F.lit(1)).alias("_n"))
-    middle = (ranked.crossJoin(F.broadcast(total))
-              .where((F.col("_pos") == F.floor((F.col("_n") - 1) / 2))
-                     | (F.col("_pos") == F.floor(F.col("_n") / 2))))
-    return total.join(middle.groupBy().agg(F.avg("_v").alias("median")), how="cross").select("median")
+    """One row ``median``: the middle value, or the mean of the two middle values; NULL if empty.
+
+    Equal values are counted before anything is sorted, so they never meet in one task. The
+    counts per range of values then tell which range holds the middle; only that one is
+    numbered.
+    """
+    spark = df.sparkSession
+    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    checkpoint_root(spark)
+    ranged = (counts.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "_v")
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    sizes = ranged.groupBy("_part").agg(F.sum("_n").alias("_size"))
+    before = F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    total = F.sum("_size").over(Window.partitionBy())
+    holding = (sizes.select("_part", "_size", before.alias("_before"), F.floor((total - 1) / 2).alias("_low"),
+                            F.floor(total / 2).alias("_high"))
+               .where("_before <= _high AND _before + _size > _low"))
+    upto = F.col("_before") + F.sum("_n").over(Window.partitionBy("_part").orderBy("_v"))
+    placed = ranged.join(F.broadcast(holding), "_part").withColumn("_upto", upto)
+    holds = lambda place: F.when((F.col(place) < F.col("_upto")) & (F.col(place) >= F.col("_upto") - F.col("_n")), F.col("_v"))
+    return placed.agg(((F.max(holds("_low")) + F.max(holds("_high"))) / 2).alias("median"))

@@ -33,7 +33,7 @@ def parse_prediction_log(spark: SparkSession, root: str) -> DataFrame:
 
 def prediction_log_feature_means(spark: SparkSession, root: str) -> DataFrame:
     """Mean of every numeric field of the log."""
-    return mon.feature_means(parse_prediction_log(spark, root))
+    return mon.feature_means(prediction_log(spark, root))
 
 
 def write_alerts(alerts: DataFrame, path: str) -> None:
@@ -51,7 +51,7 @@ def prediction_alerts(spark: SparkSession, root: str, out_root: str | None = Non
 
 def daily_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Daily replay of the drift check."""
-    return mon.daily_drift(parse_prediction_log(spark, root))
+    return mon.daily_drift(prediction_log(spark, root))
 
 
 def daily_monitor_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -108,12 +108,11 @@ def monitor_run(log: DataFrame, out_root: str, run_id: str | None = None,
     if log.isEmpty():
         return None
     run_id = run_id or datetime.now(timezone.utc).strftime("%Y%m%d_%H%M%S")
-    parsed = mon.flatten_features(log)
     base_path = f"{out_root}/baseline"
     stored = read_or_empty(spark, base_path, MEANS_SCHEMA)
     # A repeated run keeps its place in time.
     run_at = stored.where(F.col("run_id") == run_id).agg(F.min("run_at")).first()[0] or datetime.now(timezone.utc)
-    means = mon.feature_means(parsed).withColumn("run_at", F.lit(run_at)).withColumn("run_id", F.lit(run_id))
+    means = mon.feature_means(log).withColumn("run_at", F.lit(run_at)).withColumn("run_id", F.lit(run_id))
     earlier = stored.where((F.col("run_at") < F.lit(run_at)) & (F.col("run_id") != run_id))
     baseline = earlier.join(earlier.agg(F.max("run_at").alias("run_at")), "run_at")
     means.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,14 +123,7 @@ def monitor_stream(log: DataFrame, out_root: str, checkpoint: str | None = None)
     return stats, flags.where("active").drop("active")
 
 
-def daily_means_from_sums(sums: DataFrame) -> DataFrame:
-    """Cumulative mean per feature at the end of each day, from per-day sums and counts."""
-    w = Window.partitionBy("feature").orderBy("run_day").rowsBetween(Window.unboundedPreceding, 0)
-    return sums.select("run_day", "feature", F.try_divide(F.sum("s").over(w), F.sum("n").over(w)).alias("mean"),
-                       F.sum("n").over(w).alias("n_values"))
-
-
-def drift_stream(log: DataFrame, keys: list[str], out_root: str, checkpoint: str | None = None,
+def drift_stream(log: DataFrame, out_root: str, checkpoint: str | None = None,
                  threshold: float = mon.DRIFT_THRESHOLD) -> DataFrame:
     """Keep the daily drift report current; late rows revise their day and every later day.
 
@@ -142,21 +135,14 @@ def drift_stream(log: DataFrame, keys: list[str], out_root: str, checkpoint: str
     checkpoint = checkpoint or f"{out_root}/checkpoints"
     sums_path, means_path, drift_path = (f"{out_root}/day_sums", f"{out_root}/day_means",
                                          f"{out_root}/drift_reports")
-    parsed = mon.with_run_day(mon.flatten_features(log, keys))
-    cols = mon.numeric_columns(parsed)
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("v")) for c in cols])
-    sums = (parsed.select("run_day", F.explode(pairs).alias("x"))
-            .groupBy("run_day", F.col("x.feature").alias("feature"))
-            .agg(F.sum("x.v").alias("s"), F.count("x.v").alias("n")))
-
     def sink(df: DataFrame, batch_id: int) -> None:
         changelog.write_batch(df, batch_id, sums_path)
         day_sums = changelog.current(spark, sums_path, SUMS_SCHEMA, ["run_day", "feature"])
-        changelog.write_batch(daily_means_from_sums(day_sums), batch_id, means_path)
+        changelog.write_batch(mon.means_from_sums(day_sums), batch_id, means_path)
         means = changelog.latest_batch(spark, means_path, MEANS_SCHEMA)
         changelog.write_batch(mon.drift_from_daily_means(means, threshold), batch_id, drift_path)
 
-    _drain(sums.writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/sums")
+    _drain(mon.daily_sums(log).writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/sums")
     return changelog.latest_batch(spark, drift_path, DRIFT_SCHEMA)
 
 
@@ -204,8 +190,7 @@ def stream_monitor_predictions(spark: SparkSession, root: str, out_root: str | N
 def stream_daily_feature_drift(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """The daily drift report kept current from the log read as a stream."""
     out_root = out_root or new_run_dir(spark, "stream-drift")
-    keys = mon.feature_keys(read_table(spark, root, "prediction_log"))
-    return drift_stream(table_stream(spark, root, "prediction_log"), keys, out_root)
+    return drift_stream(table_stream(spark, root, "prediction_log"), out_root)
 
 
 def stream_score_requests(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:

@@ -42,7 +42,7 @@ def _golden_log(spark):
 
 def test_golden_monitor_run(spark, scratch):
     log = _golden_log(spark)
-    means = {r.feature: r.mean for r in mon.feature_means(mon.flatten_features(log)).collect()}
+    means = {r.feature: r.mean for r in mon.feature_means(log).collect()}
     assert means["customer_id"] == pytest.approx(800)
     assert means["prediction"] == pytest.approx(200)
     assert means["feat_count_records"] == pytest.approx(8)
@@ -124,3 +124,21 @@ def test_a_prediction_is_never_scored_against_another_year(spark):
         "customer_id", "date(m) AS invoice_month", "target")
     row, = mon.accuracy_by_run(parsed, panel).collect()
     assert (row.n_predictions, row.n_matched, row.mse, row.mae) == (2, 1, 100.0, 10.0)
+
+
+def test_features_need_no_list_and_names_may_be_odd(spark):
+    # Made-up feature texts.
+    texts = ['{"lag_1": 2, "Lag_1": 4, "a.b": 1}', '{"lag_1": 4, "new `one`": 7, "x": "Infinity", "y": true}', None]
+    log = spark.createDataFrame([(t, float(i), 1) for i, t in enumerate(texts)], "features string, prediction double, "
+                                "customer_id long").selectExpr("*", "timestamp'2025-01-01 00:00:00' AS logged_at")
+    got = {r.feature: (r.mean, r.n_values) for r in mon.feature_means(log).collect()}
+    assert got == {"customer_id": (1.0, 3), "prediction": (1.0, 3), "feat_lag_1": (3.0, 2), "feat_Lag_1": (4.0, 1),
+                   "feat_a.b": (1.0, 1), "feat_new `one`": (7.0, 1)}
+
+
+def test_median_of_equal_values(spark):
+    from spendcast.operators.ranking import exact_median
+
+    for values, median in (([5.0] * 100 + [1.0], 5.0), ([1.0, 2.0, 3.0, 10.0], 2.5), ([4.0], 4.0), ([1.0] * 3 + [9.0] * 3, 5.0),
+                           ([None], None)):
+        assert exact_median(spark.createDataFrame([(v,) for v in values], "v double"), "v").first()[0] == median

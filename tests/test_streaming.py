@@ -82,11 +82,10 @@ def test_drift_stream_equals_batch_after_restart(spark, odd, scratch):
     landing = os.path.join(scratch, "landing")
     paths = _chunks(odd, "prediction_log", landing)
     out = os.path.join(scratch, "out")
-    keys = mon.feature_keys(read_table(spark, odd, "prediction_log"))
     _arrive(paths[:3])
-    st.drift_stream(st.file_stream(spark, landing, SCHEMAS["prediction_log"], max_files=1), keys, out)
+    st.drift_stream(st.file_stream(spark, landing, SCHEMAS["prediction_log"], max_files=1), out)
     _arrive(paths[3:])
-    live = st.drift_stream(st.file_stream(spark, landing, SCHEMAS["prediction_log"], max_files=1), keys, out)
+    live = st.drift_stream(st.file_stream(spark, landing, SCHEMAS["prediction_log"], max_files=1), out)
     cols = ["run_day", "feature", "previous_mean", "current_mean", "drift_score", "status"]
     _close_rows(_rows(live, cols), _rows(monitoring.daily_feature_drift(spark, odd), cols))
 
