@@ -5,7 +5,7 @@ sets into common buckets; the samples folded into a parity bitmap (an odd sketch
 the XOR population count of two sketches estimate high similarities, which discards most
 candidates before the full sets are compared.
 
-Within a bucket every set is first compared with a few pivots. Only buckets whose sets then
+Every set is first compared with a few pivots of its largest bucket, then of all its buckets. Only buckets whose sets then
 still lie in several components compare the rest, across components: first just the closest
 pairs that would join them, and at last all pairs between components that are still apart.
 So a large group of copies yields candidates about in proportion to its size, and no link
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.tables import documents_of, read_table, stored
+from spendcast.llm.tables import documents_of, map_documents, read_table, stored
 from spendcast.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -138,8 +138,8 @@ def signatures(docs: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return docs.mapInPandas(
-        sign, "doc_id long, n_shingles long, node long, bands array<long>")
+    return map_documents(
+        docs, sign, "n_shingles long, node long, bands array<long>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -254,8 +254,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                    .select("node", "first.doc_id", "first.bands"), "distinct-sets")
 
     banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
-                    .where("pivot < last").select("band", "pivot"), "buckets")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = stored(banded.join(shared, "band"), "bucket-members")
     holders = nodes.join(members.select("node").distinct(), "node", "left_semi").select("doc_id").distinct()
     sets = stored(shingle_sets(docs.join(holders, "doc_id", "left_semi")).dropDuplicates(["node"]), "shingle-sets")
@@ -269,12 +268,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             "node", F.coalesce("shared", "label").alias("label"))
     labels = stored(labels, "labels")
 
-    for choose, trees in ((first_pivots, SPANNING_TREES), (None, SPANNING_TREES), (None, None)):
+    # A set shares most of its buckets with the same others, so one bucket settles large groups.
+    largest = stored(members.groupBy("node").agg(F.max_by("band", F.struct("size", "band")).alias("band")), "largest-buckets")
+    rounds = ((largest, first_pivots, SPANNING_TREES), (None, first_pivots, SPANNING_TREES), (None, None, SPANNING_TREES),
+              (None, None, None))
+    for only, choose, trees in rounds:
         placed = members.join(labels, "node").join(sets.select("node", "sketch"), "node")
         split = stored(members.join(labels, "node").groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
                        .where("least < most").select("band"), "split-buckets")
         placed = stored(placed.join(split, "band"), "split-members")
-        pairs = stored(alike_pairs(placed, choose(placed) if choose else placed, trees), "candidate-pairs")
+        nodes_now = placed.join(only, ["node", "band"], "left_semi") if only else placed
+        pairs = stored(alike_pairs(nodes_now, choose(placed) if choose else placed, trees), "candidate-pairs")
         links = confirmed(pairs, sets).join(pairs, ["a", "b"])
         merged = connected_components(links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
         labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import documents_of, read_table
+from spendcast.llm.tables import documents_of, map_documents, read_table
 from spendcast.session import ship_package
 
 MODEL_NAME = "piece_bpe_32k.model"
@@ -210,8 +210,8 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                 ids, begins, ends = zip(*rows)
                 yield pd.DataFrame({"doc_id": part["doc_id"].array, "ids": ids, "begins": begins, "ends": ends})
 
-    return documents_of(docs).mapInPandas(
-        encode, "doc_id long, ids array<int>, begins array<long>, ends array<long>")
+    return map_documents(
+        documents_of(docs), encode, "ids array<int>, begins array<long>, ends array<long>")
 
 
 def decode_documents(encoded: DataFrame, model: bytes) -> DataFrame:

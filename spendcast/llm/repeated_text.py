@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.near_duplicates import mixed
-from spendcast.llm.tables import documents_of, read_table, stored
+from spendcast.llm.tables import documents_of, map_documents, read_table, stored
 from spendcast.session import ship_package
 
 MATCH_BYTES = 50
@@ -264,8 +264,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             out.insert(0, "doc_id", batch["doc_id"].array)
             yield out
 
-    return docs.join(listed, ["doc_id", "text_key"], "left").select("doc_id", "text", "begins", "ends").mapInPandas(
-        remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    found = docs.join(listed, ["doc_id", "text_key"], "left").select("doc_id", "text", "begins", "ends")
+    return map_documents(found, remove, "n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

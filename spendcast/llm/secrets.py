@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import documents_of, read_table
+from spendcast.llm.tables import documents_of, map_documents, read_table
 from spendcast.session import ship_package
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
@@ -114,8 +114,8 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
                     for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"].array, "secrets": pd.Series(rows, dtype=object)})
 
-    return documents_of(docs).mapInPandas(
-        scan, "doc_id long, secrets array<struct<kind: string, start: long, end: long>>")
+    return map_documents(
+        documents_of(docs), scan, "secrets array<struct<kind: string, start: long, end: long>>")
 
 
 def masked(text: str) -> str:

@@ -40,11 +40,11 @@ def documents_of(df: DataFrame) -> DataFrame:
     return df.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
 
 
-def map_documents(docs: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """``docs.mapInPandas`` for functions that copy ``doc_id`` as the first output column.
+def map_documents(docs: DataFrame, function: Callable, schema: str, key: str = "doc_id") -> DataFrame:
+    """``docs.mapInPandas`` for functions that copy the id in ``key`` as the first output column.
 
     Pandas turns whole numbers beside a null into floats, which changes large ones, so ids
-    travel as text. ``schema`` lists the columns after ``doc_id``.
+    travel as text. ``schema`` lists the columns after it.
     """
-    kept = docs.withColumn("doc_id", F.col("doc_id").cast("string"))
-    return kept.mapInPandas(function, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
+    kept = docs.withColumn(key, F.col(key).cast("string"))
+    return kept.mapInPandas(function, f"{key} string, {schema}").withColumn(key, F.col(key).cast("long"))

@@ -20,7 +20,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import documents_of, read_table, stored
+from spendcast.llm.tables import documents_of, map_documents, read_table, stored
 from spendcast.session import ship_package
 
 #: Most labelled texts a fit uses; they are taken by a hash of their id.
@@ -103,10 +103,9 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], also: tuple[str, .
                 out.insert(at, name, batch[name].array)
             yield out
 
-    kept = docs.select("doc_id", *also)
-    return docs.select("doc_id", *also, "text").mapInPandas(
-        compute, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in kept.schema),
-                            *(f"{name} double" for name in FEATURES)]))
+    kept = docs.select(*also).schema if also else ()
+    return map_documents(docs.select("doc_id", *also, "text"), compute, ", ".join(
+        [*(f"{f.name} {f.dataType.simpleString()}" for f in kept), *(f"{name} double" for name in FEATURES)]))
 
 
 def learn_lexicon(labelled: DataFrame, size: int = LEXICON_SIZE, support: int = 5) -> dict[str, float]:
@@ -143,7 +142,8 @@ class ToxicityModel:
         """Learn from ``labels`` (``doc_id, toxic``), of which at most ``rows`` are used.
 
         A document labelled more than once counts as toxic if any label says so; null labels
-        are left out. Raises ``ValueError`` without both kinds of text in every share.
+        are left out. Without both kinds of text in every share, empty tables included, nothing
+        can be learned and every text scores 0.
         """
         ship_package(docs.sparkSession)
         chosen = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id")
@@ -158,7 +158,7 @@ class ToxicityModel:
         vectors = cls._vectors(featured)
         kinds = featured.groupBy("share").agg(F.countDistinct("toxic").alias("kinds")).collect()
         if len(kinds) < 2 or any(row["kinds"] < 2 for row in kinds):
-            raise ValueError("too few labelled texts of both kinds")
+            return cls(lexicon, None, None)
         trees = GBTClassifier(labelCol="toxic", featuresCol="features", maxIter=15, maxDepth=3, stepSize=0.3,
                               seed=7).fit(vectors.where("share = 2"))
         judged = trees.transform(vectors.where("share = 3")).select(
@@ -168,6 +168,8 @@ class ToxicityModel:
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id, score`` for every whole text; other columns are ignored, null reads as empty."""
+        if self.trees is None:
+            return docs.select("doc_id", F.lit(0.0).alias("score"))
         ship_package(docs.sparkSession)
         judged = self.trees.transform(self._vectors(with_features(documents_of(docs), self.lexicon)))
         raw = judged.select("doc_id", vector_to_array("probability")[1].alias("raw"))

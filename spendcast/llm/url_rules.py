@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.llm.tables import read_table
+from spendcast.llm.tables import map_documents, read_table
 from spendcast.session import ship_package
 
 TOKEN = re.compile("[a-z0-9]+")
@@ -115,8 +115,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule] = RULES) -> DataFrame:
             out.insert(0, "page_id", batch["page_id"].array)
             yield out
 
-    return pages.select("page_id", "url").mapInPandas(
-        judge, "page_id long, host string, path string, rule string, verdict string")
+    return map_documents(pages.select("page_id", "url"), judge,
+                         "host string, path string, rule string, verdict string", key="page_id")
 
 
 def page_url_verdicts(spark: SparkSession, root: str) -> DataFrame:
