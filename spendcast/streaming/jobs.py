@@ -18,7 +18,7 @@ from spendcast.operators import monitor as mon
 from spendcast.operators import panel as pnl
 from spendcast.operators.features import OBSERVED_FEATURES
 from spendcast.session import new_run_dir
-from spendcast.sources.tables import SCHEMAS, read_table, table_path
+from spendcast.sources.tables import SCHEMAS, table_path
 from spendcast.streaming import changelog
 
 PANEL_SCHEMA = T.StructType([T.StructField("customer_id", T.LongType()),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from spendcast.plans import forecasting
 from spendcast.sources import snapshots
 from spendcast.sources.files import exists
-from spendcast.sources.tables import SCHEMAS, export_csv, read_table, table_path
+from spendcast.sources.tables import SCHEMAS, export_csv, table_path
 from spendcast.streaming import changelog, jobs
 from tests.oracle import assert_matches
 
