@@ -3,7 +3,7 @@
 Both tokenizers encode a whole text. Where both start a token that carries a space, both
 have ended one, so these places cut the text into short windows of token ids. Words repeat,
 and so do windows: each distinct one is aligned once, by the byte offsets where tokens of
-both sides end together, and remembered by its ids.
+both sides end together, and remembered by a hash of its ids.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from spendcast.session import ship_package
 BYTE_MODEL_NAME = "byte_bpe_50k.json"
 #: How byte-level tokenizers cut a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WINDOWS = 200_000
+CACHE_WINDOWS = 400_000
 #: Windows of more tokens than this are aligned each time; they hardly ever repeat.
 CACHED_TOKENS = 32
 #: Groups with more links than this are counted by distinct ids first.
@@ -35,7 +35,7 @@ EXPANDED_LINKS = 4096
 #: Pair counts sent to the tasks at once: 24 bytes each.
 SLICE_PAIRS = 2_000_000
 _B_IDS = 1 << 32
-_B_PACKED = 1 << 30
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -124,7 +124,11 @@ class Aligner:
         self.a_lengths, self.b_lengths = np.array(self.a_sizes), np.array(self.b_sizes)
         self.a_marked = np.array([b.startswith(b" ") for b in self.a_bytes])
         self.b_marked = np.array([b.startswith(b" ") for b in self.b_bytes])
-        self.known: dict[bytes, Window] = {}
+        random = np.random.default_rng(1)
+        self.a_random = random.integers(1, 2**64, len(self.a_sizes), np.uint64)
+        self.b_random = random.integers(1, 2**64, len(self.b_sizes), np.uint64)
+        self.powers = np.cumprod(np.full(64, _FACTOR))
+        self.known: dict[int, Window] = {}
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
         """Both sides' ids of a text; none where either side does not spell it."""
@@ -132,6 +136,14 @@ class Aligner:
         same = text and whole == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
         return (a, b) if same else ([], [])
 
+    def _hashes(self, values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the values between each two cuts."""
+        starts, sizes = cuts[:-1], np.diff(cuts)
+        longest = int(sizes.max())
+        if longest > len(self.powers):
+            self.powers = np.cumprod(np.full(2 * longest, _FACTOR))
+        return np.add.reduceat(values * self.powers[np.arange(len(values)) - np.repeat(starts, sizes)], starts)
+
     def windows(self, a: list[int], b: list[int]) -> list[Window]:
         """The aligned windows of a text's tokens, in order."""
         a_ids, b_ids = np.array(a), np.array(b)
@@ -140,10 +152,9 @@ class Aligner:
         a_spaces, b_spaces = np.flatnonzero(self.a_marked[a_ids]), np.flatnonzero(self.b_marked[b_ids])
         _, a_at, b_at = np.intersect1d(a_starts[a_spaces], b_starts[b_spaces], assume_unique=True, return_indices=True)
         a_cuts, b_cuts = np.append(a_spaces[a_at], len(a)), np.append(b_spaces[b_at], len(b))
-        # Ids are packed, B's above A's, so that one run of bytes stands for both tuples.
-        a_packed, b_packed = a_ids.astype(np.int32).tobytes(), (b_ids + _B_PACKED).astype(np.int32).tobytes()
-        a_bytes, b_bytes = (4 * a_cuts).tolist(), (4 * b_cuts).tolist()
-        keys = [a_packed[i:k] + b_packed[j:m] for i, k, j, m in zip(a_bytes, a_bytes[1:], b_bytes, b_bytes[1:])]
+        # Hashes of both id tuples, whose places weigh differently, name the windows.
+        keys = (self._hashes(self.a_random[a_ids], a_cuts) + self._hashes(self.b_random[b_ids], b_cuts)).tolist()
+        a_cuts, b_cuts = a_cuts.tolist(), b_cuts.tolist()
         found = list(map(self.known.get, keys))
         for at, window in enumerate(found):
             if window is None:
