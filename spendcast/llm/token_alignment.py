@@ -54,6 +54,9 @@ class Window(NamedTuple):
 
 def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int], names: list[str]) -> Window:
     """Cut two runs of tokens over the same bytes where both end a token."""
+    if len(a) == 1 or len(b) == 1:
+        return Window(",".join([names[i] for i in a]) + "|" + ",".join([names[i] for i in b]),
+                      array("q", (len(a), len(b))).tobytes())
     written, sizes = [], []
     a_from = a_to = b_from = b_to = ahead = 0
     while a_to < len(a):
@@ -76,8 +79,12 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.
     group = np.repeat(np.arange(len(links)), usual)
     place = np.arange(len(group)) - (np.cumsum(usual) - usual)[group]
     left, right = np.divmod(place, b_sizes[group])
-    pairs, times = [a[a_from[group] + left] * _B_IDS + b[b_from[group] + right]], [np.ones(len(group), np.int64)]
-    for g in np.flatnonzero(links > EXPANDED_LINKS):
+    pairs, times = np.unique(a[a_from[group] + left] * _B_IDS + b[b_from[group] + right], return_counts=True)
+    large = np.flatnonzero(links > EXPANDED_LINKS)
+    if not len(large):
+        return pairs, times
+    pairs, times = [pairs], [times]
+    for g in large:
         i, n = np.unique(a[a_from[g]:a_from[g] + a_sizes[g]], return_counts=True)
         j, m = np.unique(b[b_from[g]:b_from[g] + b_sizes[g]], return_counts=True)
         pairs.append(np.add.outer(i * _B_IDS, j).ravel())
