@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.text import KeywordRule
 from spendcast.operators import ledger as lg
+from spendcast.operators.categories import categorised
 from spendcast.session import new_run_dir
 from spendcast.sources.tables import export_csv, read_table
 
@@ -140,3 +141,10 @@ def ledger_available_months(spark: SparkSession, root: str) -> DataFrame:
 def compare_ledger_groups(spark: SparkSession, root: str) -> DataFrame:
     """Monthly net rent-and-utilities beside miscellaneous."""
     return lg.compare_groups(ledger(spark, root))
+
+
+def categorise_expenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every expense with a category, suggested from its title and description where it has none of its own."""
+    raw = read_table(spark, root, "expense_ledger").withColumn("categories", F.trim("categories"))
+    return categorised(lg.load_ledger(raw)).select("expense_date", "title", "description", "net_cost", "original_cost",
+                                                   "category", "suggested")
