@@ -254,3 +254,24 @@ def score_local(requests: DataFrame, models: DataFrame, feature_cols=OBSERVED_FE
     return (salted.groupBy("customer_id", "_salt")
             .cogroup(copies.groupBy("customer_id", "_salt"))
             .applyInPandas(score, schema))
+
+
+def local_errors(rows: DataFrame, models: DataFrame, feature_cols=OBSERVED_FEATURES) -> DataFrame:
+    """Mean squared error of each customer's own model over its ``rows``, which are its months.
+
+    Customers without rows or without a model are left out.
+    """
+    cols = list(feature_cols)
+    ship_package(rows.sparkSession)
+
+    def measure(tested: pd.DataFrame, mdl: pd.DataFrame) -> pd.DataFrame:
+        if tested.empty or mdl.empty:
+            return pd.DataFrame({"customer_id": pd.Series([], dtype="int64"), "mse": pd.Series([], dtype="float64")})
+        tested = tested.sort_values("invoice_month")
+        predicted = learners.predict(learners.loads(bytes(mdl["model"].iloc[0])), _matrix(tested, cols))
+        return pd.DataFrame({"customer_id": [int(tested["customer_id"].iloc[0])],
+                             "mse": [float(np.mean((predicted - tested["target"].to_numpy("float64")) ** 2))]})
+
+    return (rows.select("customer_id", "invoice_month", "target", *cols).groupBy("customer_id")
+            .cogroup(models.select("customer_id", "model").groupBy("customer_id"))
+            .applyInPandas(measure, "customer_id long, mse double"))

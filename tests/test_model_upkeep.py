@@ -40,6 +40,36 @@ def test_only_changed_customers_are_retrained(spark, sf001, scratch):
     assert stored == {c for c, r in rows.items() if r.status == "trained"}
 
 
+def test_new_models_serve_only_where_they_win(spark, sf01, scratch):
+    got = {r.customer_id: r for r in retraining.promote_retrained_models(spark, sf01, scratch).collect()}
+    store = retraining.ModelStore(spark, f"{scratch}/store")
+    fitted = {(r.customer_id, r.export): r for r in spark.read.parquet(f"{scratch}/store/models").collect() if r.status == "trained"}
+    assert set(got) == {c for c, export in fitted if str(export) == "2025"}
+    lines = read_table(spark, sf01, "invoice_lines")
+    new = read_table(spark, sf01, "invoice_lines_2025").select(*lines.columns)
+    old_months = {(r.customer_id, r.invoice_month) for r in pnl.monthly_spend(lines).collect()}
+    months = {}
+    for r in models.feat.observed_features(pnl.monthly_spend(lines.union(new))).orderBy("invoice_month").collect():
+        months.setdefault(r.customer_id, []).append(r)
+    error = lambda model, rows: sum((learners.predict(learners.loads(bytes(model)), models.tr.np.array(
+        [[float(r[c]) for c in models.feat.OBSERVED_FEATURES]]))[0] - r.target) ** 2 for r in rows) / len(rows)
+    for c, r in got.items():
+        test = [m for m in months[c][len(months[c]) * 8 // 10:] if (c, m.invoice_month) not in old_months]
+        own = fitted.get((c, "until-2024"))
+        assert (r.n_test, r.old_model) == (len(test), f"customer_{c}_model" if own else "global_model")
+        assert r.promoted == (bool(test) and r.new_mse < r.old_mse)
+        if test:
+            assert r.new_mse == pytest.approx(error(fitted[c, "2025"].model, test))
+            assert own is None or r.old_mse == pytest.approx(error(own.model, test))
+    assert {r.promoted for r in got.values()} == {True, False} and {r.old_model == "global_model" for r in got.values()} == {True, False}
+    registry = {r.customer_id: r for r in spark.read.parquet(f"{scratch}/store/registry").collect()}
+    for c, r in registry.items():
+        served = "2025" if c in got and got[c].promoted else "until-2024" if (c, "until-2024") in fitted else None
+        assert r.model_path == (f"{scratch}/store/models/export={served}" if served else f"{scratch}/models/global")
+    again = {r.customer_id: r for r in retraining.promote_retrained_models(spark, sf01, scratch).collect()}
+    assert again == got and store.serving().count() == sum(r.model_name != "global_model" for r in registry.values())
+
+
 def test_requests_are_scored_by_the_better_saved_model(spark, sf001, scratch, monkeypatch):
     features = models.materialise(forecasting.observed(spark, sf001), f"{scratch}/features")
     choices = {r.customer_id: r for r in models.fit_best_models(features, scratch, n_trees=10, max_depth=4).collect()}
