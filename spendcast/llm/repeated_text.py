@@ -3,9 +3,9 @@
 A byte goes if a string of ``MATCH_BYTES`` bytes that covers it also starts in a document
 with a smaller id. All such strings are compared exactly, without comparing every
 document with every other: each string belongs to the shard that the least hash among its
-own 14-byte parts names, so equal strings always meet. There they are sorted like the
-suffixes of one text, refining only groups still tied, and every group of equal strings
-learns the smallest document it starts in.
+own 14-byte parts names, so equal strings always meet. There suffix arrays of all text that
+may be shared put equal strings side by side, common prefixes tell which are equal, and
+binary search joins the arrays, so every string learns the smallest document it starts in.
 
 Neighbouring strings of one shard travel as a piece. Of equal pieces in the texts a task
 cuts at once, only the smallest document's is sent on: the others are covered whole, and
@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.llm.near_duplicates import mixed
+from spendcast.llm.suffixes import eight_bytes, least_owners
 from spendcast.llm.tables import documents_of, map_documents, read_table, stored
 from spendcast.session import ship_package
 
@@ -31,17 +32,14 @@ PART_BYTES = 14
 #: Text a shard is planned for, and text a task cuts at once.
 SHARD_BYTES = 3_000_000
 CHUNK_BYTES = 3_000_000
+#: Text that one suffix array is built for.
+BLOCK_BYTES = 4_000_000
 #: Strings starting in a piece at most, so that its first and last string hold all its bytes.
 PIECE_STRINGS = MATCH_BYTES + 1
 #: Where eight bytes are read to see a whole string.
 DEPTHS = [*range(0, MATCH_BYTES - 8, 8), MATCH_BYTES - 8]
 
 
-def eight_bytes(text: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position on, as one big-endian number; ``text`` ends in padding."""
-    return np.ndarray(len(text) - 7, ">u8", text, 0, (1,))
-
-
 def cut(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """Cut texts where the least part of the strings changes.
 
@@ -50,9 +48,7 @@ def cut(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     """
     sizes = np.array([len(t) for t in texts], np.int64)
     joined = np.frombuffer(b"".join(texts) + bytes(MATCH_BYTES + 8), np.uint8)
-    words = eight_bytes(joined).astype(np.uint64)
-    rest = PART_BYTES - 8
-    least = mixed(words[:-rest] * np.uint64(0x9E3779B97F4A7C15) + words[rest:])
+    least = part_hashes(joined)
     width, wanted = 1, MATCH_BYTES - PART_BYTES + 1
     while width < wanted:
         step = min(width, wanted - width)
@@ -111,28 +107,52 @@ def shared_keys(keys: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return np.sort(order[np.repeat(owners[order][first] < owners[order][ends - 1], ends - first)])
 
 
-def smallest_owner(text: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """For the string at each start, the smallest owner among all equal strings.
+def part_hashes(text: np.ndarray) -> np.ndarray:
+    """A hash of the part that starts at each position; ``text`` ends in padding."""
+    words = eight_bytes(text).astype(np.uint64)
+    rest = PART_BYTES - 8
+    return mixed(words[:-rest] * np.uint64(0x9E3779B97F4A7C15) + words[rest:])
+
+
+def promising(text: np.ndarray, places: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The pieces, in order, that may hold a string of another owner; the others surely don't.
 
-    Strings are ordered by eight bytes at a time; only groups that are still tied are
-    sorted again.
+    All strings of a piece hold its least part. Equal strings reach at least half of their
+    other bytes to the left of that part or to the right, so one of the two stretches around
+    it must be equal as well.
     """
-    words = eight_bytes(text)
-    least = owners.copy()
-    tied = np.arange(len(starts))
-    group = np.zeros(len(starts), np.int64)
-    for depth in DEPTHS:
-        word = words[starts[tied] + depth].astype(np.uint64)
-        order = np.lexsort((word, group))
-        tied, word, group = tied[order], word[order], group[order]
-        new = np.concatenate(([True], (word[1:] != word[:-1]) | (group[1:] != group[:-1])))[:len(tied)]
-        group = np.cumsum(new) - 1
-        shared = np.bincount(group, minlength=1)[group] > 1 if len(group) else new
-        tied, group = tied[shared], group[shared]
-    if len(tied):
-        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        least[tied] = np.repeat(np.minimum.reduceat(owners[tied], first), np.diff(np.append(first, len(tied))))
-    return least
+    if not len(places):
+        return places
+    parts, words = part_hashes(text), eight_bytes(text)
+    key = parts[places[:, None] + np.arange(MATCH_BYTES - PART_BYTES + 1)].min(axis=1)
+    sizes = counts + MATCH_BYTES - PART_BYTES
+    within = ranges(places, sizes)
+    held = np.flatnonzero(parts[within] == np.repeat(key, sizes))
+    piece, at = np.repeat(np.arange(len(places)), sizes)[held], within[held]
+    side = (MATCH_BYTES - PART_BYTES) // 2
+    found = np.zeros(len(places), bool)
+    for begin in (np.maximum(at - side, 0), at):
+        stretch = np.zeros(len(at), np.uint64)
+        for depth in range(0, side + PART_BYTES, 8):
+            stretch = mixed(stretch + words[begin + depth].astype(np.uint64))
+        found[piece[shared_keys(stretch, owners[piece])]] = True
+    return np.flatnonzero(found)
+
+
+def repeated_strings(text: np.ndarray, places: np.ndarray, counts: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Whether each string of the pieces, one piece after another, also belongs to a smaller owner.
+
+    The pieces are sorted in blocks of ``BLOCK_BYTES``, each with its own suffix array.
+    """
+    sizes = counts + MATCH_BYTES - 1
+    block = np.cumsum(sizes) // BLOCK_BYTES
+    cuts = [*np.flatnonzero(np.diff(block, prepend=-1)), len(places)]
+    blocks = []
+    for a, b in zip(cuts, cuts[1:]):
+        starts = np.cumsum(sizes[a:b]) - sizes[a:b]
+        blocks.append((text[ranges(places[a:b], sizes[a:b])], ranges(starts, counts[a:b]), np.repeat(owners[a:b], counts[a:b])))
+    least = least_owners(blocks, MATCH_BYTES)
+    return np.concatenate([np.zeros(0, bool), *(found < block[2] for found, block in zip(least, blocks))])
 
 
 def split_known(ids: np.ndarray, text_keys: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,8 +191,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         shard = (head[4].view(np.uint64) >> np.uint64(32)).astype(np.int64) % shards
         order = np.argsort(shard, kind="stable")
         shard, starts, head = shard[order], starts[order], head[:, order]
-        head[4] &= 0xFFFFFFFF
-        counts = head[3]
+        head, counts = head[:4], head[3]
         first = np.flatnonzero(np.concatenate(([True], shard[1:] != shard[:-1])))[:len(shard)]
         rows = [(shard[a], pack(np.diff(head[:, a:b], prepend=0).tobytes()),
                  pack(joined[ranges(starts[a:b], counts[a:b] + MATCH_BYTES - 1)].tobytes()))
@@ -200,24 +219,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def match(group: pd.DataFrame) -> pd.DataFrame:
         unpack = zstandard.ZstdDecompressor().decompress
 
-        def numbers(packed: pd.Series, rows: int) -> np.ndarray:
-            return np.concatenate([np.zeros((rows, 0), np.int64), *(
-                np.cumsum(np.frombuffer(unpack(h), np.int64).reshape(rows, -1), axis=1) for h in packed)], axis=1)
+        def numbers(packed: pd.Series) -> np.ndarray:
+            return np.concatenate([np.zeros((4, 0), np.int64), *(
+                np.cumsum(np.frombuffer(unpack(h), np.int64).reshape(4, -1), axis=1) for h in packed)], axis=1)
 
         settled = group["body"].isna()
-        covered_whole = [numbers(group["head"][settled], 4)]
-        pieces = numbers(group["head"][~settled], 5)
-        text = np.frombuffer(b"".join(map(unpack, group["body"][~settled])) + bytes(8), np.uint8)
+        covered_whole = [numbers(group["head"][settled])]
+        pieces = numbers(group["head"][~settled])
+        text = np.frombuffer(b"".join(map(unpack, group["body"][~settled])) + bytes(MATCH_BYTES + 8), np.uint8)
         places = np.cumsum(pieces[3] + MATCH_BYTES - 1) - pieces[3] - MATCH_BYTES + 1
-        kept = shared_keys(pieces[4], pieces[0])
+        kept = promising(text, places, pieces[3], pieces[0])
         pieces, places = pieces[:, kept], places[kept]
-        known = known_pieces(text, places, pieces[3], pieces[4], pieces[0])
+        known = known_pieces(text, places, pieces[3], np.zeros(len(places), np.int64), pieces[0])
         covered_whole.append(np.stack((*pieces[:3, known], pieces[2, known] + pieces[3, known] + MATCH_BYTES - 1)))
         pieces, places = pieces[:, ~known], places[~known]
-        kept = shared_keys(pieces[4], pieces[0])
-        (ids, text_keys, begins, counts, _), places = pieces[:, kept], places[kept]
-        owners = np.repeat(ids, counts)
-        covered = smallest_owner(text, ranges(places, counts), owners) < owners
+        kept = promising(text, places, pieces[3], pieces[0])
+        (ids, text_keys, begins, counts), places = pieces[:, kept], places[kept]
+        covered = repeated_strings(text, places, counts, ids)
         piece, at = np.repeat(np.arange(len(ids)), counts), ranges(begins, counts)
         piece, at = piece[covered], at[covered]
         new = np.concatenate(([True], (piece[1:] != piece[:-1]) | (at[1:] != at[:-1] + 1)))[:len(at)]
