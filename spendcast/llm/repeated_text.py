@@ -30,10 +30,12 @@ from spendcast.session import ship_package
 MATCH_BYTES = 50
 PART_BYTES = 14
 #: Text a shard is planned for, and text a task cuts at once.
-SHARD_BYTES = 3_000_000
+SHARD_BYTES = 2_000_000
 CHUNK_BYTES = 3_000_000
 #: Text that one suffix array is built for.
 BLOCK_BYTES = 4_000_000
+#: Pieces whose parts are hashed at once, which bounds a task's memory.
+PIECES_AT_ONCE = 10_000
 #: Strings starting in a piece at most, so that its first and last string hold all its bytes.
 PIECE_STRINGS = MATCH_BYTES + 1
 #: Where eight bytes are read to see a whole string.
@@ -121,20 +123,24 @@ def promising(text: np.ndarray, places: np.ndarray, counts: np.ndarray, owners:
     other bytes to the left of that part or to the right, so one of the two stretches around
     it must be equal as well.
     """
-    if not len(places):
-        return places
-    parts, words = part_hashes(text), eight_bytes(text)
-    key = parts[places[:, None] + np.arange(MATCH_BYTES - PART_BYTES + 1)].min(axis=1)
-    sizes = counts + MATCH_BYTES - PART_BYTES
-    within = ranges(places, sizes)
-    held = np.flatnonzero(parts[within] == np.repeat(key, sizes))
-    piece, at = np.repeat(np.arange(len(places)), sizes)[held], within[held]
     side = (MATCH_BYTES - PART_BYTES) // 2
-    found = np.zeros(len(places), bool)
-    for begin in (np.maximum(at - side, 0), at):
-        stretch = np.zeros(len(at), np.uint64)
-        for depth in range(0, side + PART_BYTES, 8):
-            stretch = mixed(stretch + words[begin + depth].astype(np.uint64))
+    pieces, stretches = [np.zeros(0, np.int64)], [np.zeros((2, 0), np.uint64)]
+    for a in range(0, len(places), PIECES_AT_ONCE):
+        begins, sizes = places[a:a + PIECES_AT_ONCE], counts[a:a + PIECES_AT_ONCE] + MATCH_BYTES - PART_BYTES
+        low = max(int(begins.min()) - side, 0)
+        near = text[low:int((begins + sizes).max()) + MATCH_BYTES]
+        begins, parts, words = begins - low, part_hashes(near), eight_bytes(near)
+        key = parts[begins[:, None] + np.arange(MATCH_BYTES - PART_BYTES + 1)].min(axis=1)
+        within = ranges(begins, sizes)
+        held = np.flatnonzero(parts[within] == np.repeat(key, sizes))
+        at, both = within[held], np.zeros((2, len(held)), np.uint64)
+        for stretch, begin in zip(both, (np.maximum(at - side, 0), at)):
+            for depth in range(0, side + PART_BYTES, 8):
+                stretch[:] = mixed(stretch + words[begin + depth].astype(np.uint64))
+        pieces.append(a + np.repeat(np.arange(len(begins)), sizes)[held])
+        stretches.append(both)
+    piece, found = np.concatenate(pieces), np.zeros(len(places), bool)
+    for stretch in np.concatenate(stretches, axis=1):
         found[piece[shared_keys(stretch, owners[piece])]] = True
     return np.flatnonzero(found)
 
