@@ -65,7 +65,8 @@ class ModelStore:
         sums = spend.join(touched, "customer_id", "left_semi").groupBy("customer_id", "invoice_month").agg(
             F.sum("spend").alias("spend"))
         folder = f"{self.path}/models/export={export}"
-        tr.local_forests(feat.observed_features(pnl.as_panel(sums))).write.mode("overwrite").parquet(folder)
+        features = materialise(feat.observed_features(pnl.as_panel(sums)), f"{self.path}/features/export={export}")
+        tr.local_forests(features).write.mode("overwrite").parquet(folder)
         number = self._all_results().agg(F.coalesce(F.max("number"), F.lit(0))).first()[0] + 1
         self.spark.read.schema(tr.RESULT_SCHEMA).parquet(folder).select(
             "customer_id", "status", "n_train", "n_test", "mse", "features_used",

@@ -80,3 +80,22 @@ def test_linear_fit_is_the_projection():
     y = 2 * X[:, 0] - X[:, 2] + 4
     coef, fitted = L.fit_linear(X, y)
     assert np.allclose(fitted, y)
+
+
+def test_saved_forest_keeps_only_nodes_that_exist():
+    rng = np.random.default_rng(6)
+    X, y = rng.normal(size=(12, 5)), rng.normal(size=12)
+    packed = L._packed(L.fit_forest(X, y, n_trees=20, max_depth=6))
+    assert len(packed["value"]) < 20 * (2 ** 7 - 1) / 3
+
+
+def test_rows_of_no_weight_change_no_tree():
+    rng = np.random.default_rng(7)
+    X, y = rng.integers(0, 9, size=(20, 4)).astype(float), rng.normal(size=20)
+    weights = rng.integers(0, 3, size=(30, 20)).astype(float)
+    weights[:, 0] = 1.0
+    trees = L.grow_trees(X, y, weights, max_depth=6)
+    for t in range(30):
+        alone = L.grow_trees(X, y, weights[t:t + 1], max_depth=6)
+        assert np.array_equal(alone.predict(X)[0], trees.predict(X)[t])
+        assert ((trees.predict(X)[t] - y) ** 2 * weights[t]).sum() <= ((y - np.average(y, weights=weights[t])) ** 2 * weights[t]).sum()

@@ -192,3 +192,14 @@ def test_assemble_keeps_feature_columns(spark):
     rows = {r.id: r for r in out.collect()}
     assert rows[1].lag_1 is None and list(rows[1].features) == [3.0, -1.0]
     assert rows[2].month is None and list(rows[2].features) == [-1.0, 2.5]
+
+
+def test_customers_with_few_months_never_reach_python(spark, tmp_path):
+    months = [(c, m) for c, n in ((1, 9), (2, 10)) for m in range(n)]
+    rows = spark.createDataFrame(months, "customer_id long, m int").select(
+        "customer_id", F.add_months(F.lit("2023-01-01").cast("date"), F.col("m")).alias("invoice_month"),
+        F.col("m").cast("double").alias("target"))
+    plan = tr.local_forests(feat.observed_features(rows))
+    found = {r.customer_id: (r.status, r.n_train, r.n_test) for r in plan.collect()}
+    assert found == {1: ("not_enough_data", None, None), 2: ("trained", 8, 2)}
+    assert plan.where("status = 'not_enough_data'").select("trained_at").first()[0] is not None
