@@ -203,3 +203,16 @@ def test_customers_with_few_months_never_reach_python(spark, tmp_path):
     found = {r.customer_id: (r.status, r.n_train, r.n_test) for r in plan.collect()}
     assert found == {1: ("not_enough_data", None, None), 2: ("trained", 8, 2)}
     assert plan.where("status = 'not_enough_data'").select("trained_at").first()[0] is not None
+
+
+def test_global_forest_partitions_stay_small(spark, monkeypatch):
+    sizes = []
+
+    class Recorder(tr.RandomForestRegressor):
+        def fit(self, data):
+            sizes.append(data.rdd.getNumPartitions())
+
+    monkeypatch.setattr(tr, "RandomForestRegressor", Recorder)
+    rows = spark.range(1_000_000).select(F.col("id").alias("target"), *[F.col("id").alias(c) for c in feat.OBSERVED_FEATURES])
+    tr.global_forest(rows, n_trees=1)
+    assert sizes == [10]
