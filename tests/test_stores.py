@@ -115,3 +115,11 @@ def test_indicators_without_a_limit_and_products(spark):
     assert got[1].indicators == [f"country_level {i:04d}" for i in range(1, 3000)]
     assert got[2].indicators == got[3].indicators == []
     assert got[1].month_x_target == 6000.0 and "month_x_absent" not in got[1]
+
+
+def test_csv_export_keeps_files_small(spark, scratch):
+    rows = odd_lines(spark).coalesce(1)
+    export_csv(rows, f"{scratch}/export", rows_per_file=5)
+    read = snapshots.ingest_csv(spark, f"{scratch}/export", scratch, LINES)
+    assert len(spark.read.text(f"{scratch}/export").inputFiles()) == -(-rows.count() // 5)
+    assert Counter(read.collect()) == Counter(rows.collect())
