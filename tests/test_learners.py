@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+
 import numpy as np
 import pytest
 
@@ -54,6 +56,17 @@ def test_forest_predictions_stay_in_train_range_and_roundtrip():
     assert np.array_equal(L.predict(L.fit_forest(X, y, 50, 6, 42), grid), p)
 
 
+def test_models_saved_as_compressed_archives_still_load():
+    forest = L.fit_forest(np.arange(12.0).reshape(6, 2), np.arange(6.0), n_trees=5, max_depth=3)
+    at = np.flatnonzero((forest.feature >= 0) | (forest.value != 0))
+    saved = io.BytesIO()
+    np.savez_compressed(saved, kind=np.array("forest"), shape=np.array(forest.feature.shape), at=at, depth=np.array(3),
+                        **{name: getattr(forest, name).ravel()[at] for name in ("feature", "threshold", "value")})
+    for model in (L.loads(saved.getvalue()), L.loads(L.dumps(forest))):
+        assert model.depth == 3
+        assert all(np.array_equal(getattr(model, name), getattr(forest, name)) for name in ("feature", "threshold", "value"))
+
+
 def test_boosted_is_the_mean_below_twice_the_leaf_minimum():
     rng = np.random.default_rng(3)
     X = rng.normal(size=(39, 6))

@@ -44,6 +44,22 @@ def test_local_forests_laws(spark, sf01, observed01, tmp_path):
     assert all(again[c] == pytest.approx(r.mse) for c, r in rows.items() if r.mse is not None)
 
 
+def test_local_forests_take_small_groups_without_data_frames(spark, capsys):
+    months = [f"2024-{m:02d}-01" for m in range(12, 0, -1)]
+    rows = spark.createDataFrame([(7, m, float(i * i), i % 5, None if i == 3 else i / 2) for i, m in enumerate(months)],
+                                 "customer_id long, invoice_month string, target double, a int, b double") \
+        .withColumn("invoice_month", F.to_date("invoice_month"))
+    fitted = tr.local_forests(rows, ["a", "b"], n_trees=20)
+    X = np.array([[i % 5, tr.MISSING if i == 3 else i / 2] for i in range(11, -1, -1)])
+    y = np.array([float(i * i) for i in range(11, -1, -1)])
+    model = learners.fit_forest(X[:9], y[:9], 20, 6, seed=[42, 7])
+    row = fitted.first()
+    assert (row.status, row.n_train, row.n_test) == ("trained", 9, 3)
+    assert row.mse == pytest.approx(np.mean((learners.predict(model, X[9:]) - y[9:]) ** 2))
+    fitted.explain()
+    assert "FlatMapGroupsInArrow" in capsys.readouterr().out
+
+
 def test_local_boosted_short_histories_are_mean_models(spark, sf01):
     res = mdl.train_local_boosted(spark, sf01).collect()
     dense = fc.build_dense_features(spark, sf01).toPandas().sort_values(["customer_id", "invoice_month"])
