@@ -1,19 +1,15 @@
 """Alignment of two tokenizers' tokens over the same text, and how often tokens meet in a corpus.
 
-Both tokenizers encode a whole text. Where both start a token that carries a space, both
-have ended one, so these places cut the text into short windows of token ids. Words repeat,
-and so do windows: each distinct one is aligned once, by the byte offsets where tokens of
-both sides end together, and remembered by a hash of its ids.
+Both tokenizers encode a whole text. The byte offsets where tokens of both sides end together
+cut it into groups; array operations find them for all tokens of a text at once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,15 +23,11 @@ from spendcast.session import ship_package
 BYTE_MODEL_NAME = "byte_bpe_50k.json"
 #: How byte-level tokenizers cut a text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_WINDOWS = 400_000
-#: Windows of more tokens than this are aligned each time; they hardly ever repeat.
-CACHED_TOKENS = 32
 #: Groups with more links than this are counted by distinct ids first.
 EXPANDED_LINKS = 4096
 #: Pair counts sent to the tasks at once: 24 bytes each.
 SLICE_PAIRS = 2_000_000
 _B_IDS = 1 << 32
-_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -45,33 +37,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-class Window(NamedTuple):
-    """An aligned stretch of tokens: its groups in writing, and how many tokens of each side every group has."""
-
-    written: str
-    sizes: bytes
-
-
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int], names: list[str]) -> Window:
-    """Cut two runs of tokens over the same bytes where both end a token."""
-    if len(a) == 1 or len(b) == 1:
-        return Window(",".join([names[i] for i in a]) + "|" + ",".join([names[i] for i in b]),
-                      array("q", (len(a), len(b))).tobytes())
-    written, sizes = [], []
-    a_from = a_to = b_from = b_to = ahead = 0
-    while a_to < len(a):
-        ahead += a_sizes[a[a_to]]
-        a_to += 1
-        while ahead > 0:
-            ahead -= b_sizes[b[b_to]]
-            b_to += 1
-        if not ahead:
-            written.append(",".join([names[i] for i in a[a_from:a_to]]) + "|" + ",".join([names[i] for i in b[b_from:b_to]]))
-            sizes += (a_to - a_from, b_to - b_from)
-            a_from, b_from = a_to, b_to
-    return Window(";".join(written), array("q", sizes).tobytes())
-
-
 def linked_pairs(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct id pairs that share a group, and how often; the sizes give each group's tokens."""
     links, a_from, b_from = a_sizes * b_sizes, np.cumsum(a_sizes) - a_sizes, np.cumsum(b_sizes) - b_sizes
@@ -126,57 +91,35 @@ class Aligner:
         pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if processor.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(pieces)]
-        self.a_sizes, self.b_sizes = list(map(len, self.a_bytes)), list(map(len, self.b_bytes))
-        self.names = list(map(str, range(max(len(self.a_sizes), len(self.b_sizes)))))
-        self.a_lengths, self.b_lengths = np.array(self.a_sizes), np.array(self.b_sizes)
-        self.a_marked = np.array([b.startswith(b" ") for b in self.a_bytes])
-        self.b_marked = np.array([b.startswith(b" ") for b in self.b_bytes])
-        random = np.random.default_rng(1)
-        self.a_random = random.integers(1, 2**64, len(self.a_sizes), np.uint64)
-        self.b_random = random.integers(1, 2**64, len(self.b_sizes), np.uint64)
-        self.powers = np.cumprod(np.full(64, _FACTOR))
-        self.known: dict[int, Window] = {}
-
-    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        self.a_sizes, self.b_sizes = (np.array(list(map(len, side))) for side in (self.a_bytes, self.b_bytes))
+        self.n_ids = max(len(self.a_bytes), len(self.b_bytes))
+        #: Every id in writing: inside a group's side, at the end of its A side, at the end of the group.
+        self.written = [b"%d%c" % (i, mark) for mark in b",|;" for i in range(self.n_ids)]
+
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Both sides' ids of a text; none where either side does not spell it."""
         whole, a, b = f" {text}".encode(), self.a.encode_ordinary(f" {text}"), self.b.encode(text)
-        same = text and whole == b"".join([self.a_bytes[i] for i in a]) == b"".join([self.b_bytes[i] for i in b])
-        return (a, b) if same else ([], [])
-
-    def _hashes(self, values: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-        """A 64-bit hash of the values between each two cuts."""
-        starts, sizes = cuts[:-1], np.diff(cuts)
-        longest = int(sizes.max())
-        if longest > len(self.powers):
-            self.powers = np.cumprod(np.full(2 * longest, _FACTOR))
-        return np.add.reduceat(values * self.powers[np.arange(len(values)) - np.repeat(starts, sizes)], starts)
-
-    def windows(self, a: list[int], b: list[int]) -> list[Window]:
-        """The aligned windows of a text's tokens, in order."""
-        a_ids, b_ids = np.array(a), np.array(b)
-        a_starts = np.cumsum(self.a_lengths[a_ids]) - self.a_lengths[a_ids]
-        b_starts = np.cumsum(self.b_lengths[b_ids]) - self.b_lengths[b_ids]
-        a_spaces, b_spaces = np.flatnonzero(self.a_marked[a_ids]), np.flatnonzero(self.b_marked[b_ids])
-        _, a_at, b_at = np.intersect1d(a_starts[a_spaces], b_starts[b_spaces], assume_unique=True, return_indices=True)
-        a_cuts, b_cuts = np.append(a_spaces[a_at], len(a)), np.append(b_spaces[b_at], len(b))
-        # Hashes of both id tuples, whose places weigh differently, name the windows.
-        keys = (self._hashes(self.a_random[a_ids], a_cuts) + self._hashes(self.b_random[b_ids], b_cuts)).tolist()
-        a_cuts, b_cuts = a_cuts.tolist(), b_cuts.tolist()
-        found = list(map(self.known.get, keys))
-        for at, window in enumerate(found):
-            if window is None:
-                left, right = a[a_cuts[at]:a_cuts[at + 1]], b[b_cuts[at]:b_cuts[at + 1]]
-                found[at] = window = align(left, right, self.a_sizes, self.b_sizes, self.names)
-                if len(left) + len(right) <= CACHED_TOKENS:
-                    self.known[keys[at]] = window
-        if len(self.known) > CACHE_WINDOWS:
-            self.known.clear()
-        return found
+        same = text and whole == b"".join(map(self.a_bytes.__getitem__, a)) == b"".join(map(self.b_bytes.__getitem__, b))
+        return (np.array(a), np.array(b)) if same else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+    def groups(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """The groups of two runs of tokens over the same bytes: in writing, and how many tokens of each side they have."""
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        ended = np.zeros((2, a_ends[-1] + 1), bool)
+        ended[0, a_ends], ended[1, b_ends] = True, True
+        a_last, b_last = ended[1, a_ends], ended[0, b_ends]
+        a_stops, b_stops = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        a_counts, b_counts = np.diff(a_stops, prepend=0), np.diff(b_stops, prepend=0)
+        # A group's A tokens follow the B tokens of all groups before it, its B tokens its own A tokens.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(b_stops - b_counts, a_counts)] = a + self.n_ids * a_last
+        order[np.arange(len(b)) + np.repeat(a_stops, b_counts)] = b + 2 * self.n_ids * b_last
+        return b"".join(map(self.written.__getitem__, order.tolist()))[:-1], a_counts, b_counts
 
 
 @lru_cache(maxsize=1)
 def _aligner(byte_model: str, piece_model: bytes) -> Aligner:
-    """One per Python worker, so that later tasks find the windows of earlier ones."""
+    """One per Python worker: reading both models takes longer than many texts."""
     return Aligner(byte_model, piece_model)
 
 
@@ -197,14 +140,12 @@ def aligned_documents(docs: DataFrame, byte_model: str, piece_model: bytes) -> D
                 part, rows = batch.iloc[start:start + 64], []
                 for text in part["text"]:
                     a, b = aligner.encode(text or "")
-                    windows = aligner.windows(a, b) if a else []
-                    if not windows:
-                        rows.append((0, 0, 0, 0, "", np.zeros(0, np.int64), np.zeros(0, np.int64)))
+                    if not len(a):
+                        rows.append((0, 0, 0, 0, "", a, b))
                         continue
-                    a_sizes, b_sizes = np.frombuffer(b"".join([w.sizes for w in windows]), np.int64).reshape(-1, 2).T
-                    digest = hashlib.sha256(";".join([w.written for w in windows]).encode()).hexdigest()
-                    rows.append((len(a), len(b), len(a_sizes), int(a_sizes @ b_sizes), digest,
-                                 *linked_pairs(np.array(a), np.array(b), a_sizes, b_sizes)))
+                    written, a_counts, b_counts = aligner.groups(a, b)
+                    rows.append((len(a), len(b), len(a_counts), int(a_counts @ b_counts), hashlib.sha256(written).hexdigest(),
+                                 *linked_pairs(a, b, a_counts, b_counts)))
                 out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
                 out.insert(0, "doc_id", part["doc_id"].array)
                 yield out

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import sys
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pytest
 from spendcast.llm.languages import LanguageModel, PieceLattice, document_languages, held_out
 from spendcast.llm.pieces import SPACE, model_bytes
 from spendcast.llm.term_search import best_documents
-from spendcast.llm.token_alignment import BYTE_MODEL_NAME, aligned_documents, pair_counts, with_pair_counts
+from spendcast.llm.token_alignment import BYTE_MODEL_NAME, Aligner, aligned_documents, pair_counts, with_pair_counts
 
 BIG = 2**53 + 1
 
@@ -119,6 +120,21 @@ def test_alignment_equals_brute_force(spark, slice_pairs):
     assert with_pair_counts(aligned.limit(0), pair_counts(aligned.limit(0))).count() == 0
 
 
+def test_aligning_takes_no_step_per_new_word():
+    aligner = Aligner(model_bytes(name=BYTE_MODEL_NAME).decode(), model_bytes())
+
+    def calls(text):
+        count = Counter()
+        sys.setprofile(lambda frame, event, arg: count.update([event]))
+        aligner.groups(*aligner.encode(text))
+        sys.setprofile(None)
+        return count["call"]
+
+    # Made-up words, so that none was met before.
+    few, many = (" ".join(f"{start + i}un{i}believ{i * 7}" for i in range(n)) for start, n in ((10, 10), (5000, 2000)))
+    assert calls(few) == calls(many)
+
+
 def test_word_probabilities_sum_over_all_segmentations():
     import sentencepiece
 
