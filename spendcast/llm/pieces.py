@@ -9,7 +9,6 @@ piece the tokenizer returns is then projected to its original byte span.
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 
@@ -23,7 +22,6 @@ from spendcast.session import ship_package
 
 MODEL_NAME = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHE_ENTRIES = 300_000
 
 
 def model_bytes(folder: str | None = None, name: str = MODEL_NAME) -> bytes:
@@ -132,12 +130,10 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes whole texts as the library does, remembering the ids of repeated words.
+    """Encodes whole texts with the library and finds each piece's place in the source bytes.
 
-    No piece of the usual vocabularies holds a space after another character, so
-    merges never cross a word's leading spaces and a text's ids are its words' ids in
-    a row. The constructor checks this for the given model (and that its normalizer
-    keeps text as it is); otherwise every text goes to the library whole.
+    It remembers nothing of the texts: words seen once would fill the memory of every worker,
+    and the library takes no longer for a whole text than looking up its words does.
     """
 
     def __init__(self, model: bytes):
@@ -146,31 +142,13 @@ class PieceEncoder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.map = CharacterMap.of_model(model)
         pieces = [self.processor.id_to_piece(i) for i in range(self.processor.get_piece_size())]
-        self.space = self.processor.piece_to_id(SPACE)
-        self.by_word = (self.space != self.processor.unk_id() and not self.map.rules and not self.map.trim_spaces and self.map.dummy_prefix
-                        and not any(SPACE in p.lstrip(SPACE) for p in pieces))
         self.sizes = np.array([1 if self.processor.is_byte(i) else
                                0 if self.processor.is_control(i) else len(p.encode())
                                for i, p in enumerate(pieces)], np.int64)
-        self.words = re.compile(" +[^ ]*")
-        self.known: dict[str, list[int]] = {}
 
     def encode(self, text: str) -> list[int]:
         """The ids of ``text``, without begin or end."""
-        if not self.by_word or not text:
-            return self.processor.encode(text)
-        ids: list[int] = []
-        known = self.known
-        for word in self.words.findall(" " + text.replace(SPACE, " ")):
-            found = known.get(word)
-            if found is None:
-                if len(known) >= CACHE_ENTRIES:
-                    known.clear()
-                found = self.processor.encode(word[1:]) if len(word) > 1 else [self.space]
-                if len(word) < 64:
-                    known[word] = found
-            ids += found
-        return ids
+        return self.processor.encode(text)
 
     def spans(self, text: str, ids: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Begin and end of each piece in the bytes of ``text``.

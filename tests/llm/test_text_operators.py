@@ -6,6 +6,7 @@ import base64
 import hashlib
 import json
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -28,6 +29,16 @@ def docs(spark, rows=TEXTS):
     return spark.createDataFrame([(*row, "extra") for row in rows], DOCS)
 
 
+def test_encoding_new_words_takes_no_lasting_memory(model):
+    encoder = pieces.PieceEncoder(model)
+    tracemalloc.start()
+    for start in range(0, 50_000, 500):
+        encoder.encode(" ".join(f"made{i}up" for i in range(start, start + 500)))
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1_000_000
+
+
 def test_pieces_equal_the_library_and_spans_cover_the_text(spark, model):
     import sentencepiece
 
