@@ -60,6 +60,25 @@ def test_local_forests_take_small_groups_without_data_frames(spark, capsys):
     assert "FlatMapGroupsInArrow" in capsys.readouterr().out
 
 
+def test_own_models_are_applied_on_all_cores_and_only_where_they_exist(spark):
+    months = [(c, f"2024-{m:02d}-01", float(c * m), m, m / 2, c * 100 + m) for c in range(1, 5) for m in range(1, 13)]
+    rows = spark.createDataFrame(months, "customer_id long, month string, target double, a int, b double, request_id long") \
+        .withColumn("invoice_month", F.to_date("month"))
+    models = tr.local_forests(rows.where("customer_id < 3"), ["a", "b"], n_trees=5).cache()
+    scored = tr.score_local(rows.where("customer_id < 3"), models, ["a", "b"])
+    errors = tr.local_errors(rows, models, ["a", "b"])
+    for found in (scored, errors):
+        assert found.rdd.getNumPartitions() == tr.fit_partitions(rows)
+    got = {r.request_id: r.prediction for r in scored.collect()}
+    expected = {}
+    for model in models.collect():
+        own = [m for m in months if m[0] == model.customer_id]
+        predicted = learners.predict(learners.loads(model.model), np.array([[m[3], m[4]] for m in own], float))
+        assert [got[m[5]] for m in own] == pytest.approx(list(predicted))
+        expected[model.customer_id] = np.mean((predicted - [m[2] for m in own]) ** 2)
+    assert {r.customer_id: r.mse for r in errors.collect()} == pytest.approx(expected)
+
+
 def test_local_boosted_short_histories_are_mean_models(spark, sf01):
     res = mdl.train_local_boosted(spark, sf01).collect()
     dense = fc.build_dense_features(spark, sf01).toPandas().sort_values(["customer_id", "invoice_month"])
