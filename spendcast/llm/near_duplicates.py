@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendcast.llm.components import connected_components
-from spendcast.llm.tables import documents_of, map_documents, read_table, stored
+from spendcast.llm.tables import documents_of, map_documents, passing_tables, read_table, stored
 from spendcast.session import ship_package
 
 SHINGLE_WORDS = 5
@@ -203,15 +203,20 @@ def blocks(placed: DataFrame) -> DataFrame:
     """The nodes of each bucket in blocks of about ``BLOCK_NODES``: arrays of nodes, labels and sketches."""
     sizes = placed.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_NODES).alias("n_blocks"))
     numbered = placed.join(sizes, "band").withColumn("block", F.pmod(F.xxhash64("node"), F.col("n_blocks")))
-    return numbered.groupBy("band", "block").agg(F.collect_list(F.struct("node", "label", "sketch")).alias("m")).select(
-        "band", F.col("m.node").alias("nodes"), F.col("m.label").alias("labels"), F.col("m.sketch").alias("sketches"))
+    columns = {"node": "nodes", "label": "labels", "sketch": "sketches"} | ({"bands": "bands"} if "bands" in placed.columns else {})
+    return numbered.groupBy("band", "block").agg(F.collect_list(F.struct(*columns)).alias("m")).select(
+        "band", *[F.col(f"m.{one}").alias(many) for one, many in columns.items()])
 
 
-def alike_pairs(nodes: DataFrame, partners: DataFrame, trees: int | None) -> DataFrame:
+def alike_pairs(nodes: DataFrame, partners: DataFrame, trees: int | None, within: str | None = None) -> DataFrame:
     """Pairs with a common bucket, different labels and close sketches: ``a, b, a_label, b_label``.
 
     With ``trees``, only the closest pairs that join labels, so many times over, in each two blocks.
+    If both sides are the same rows and have all ``bands`` of a node, only the first bucket that
+    two nodes share yields their pair, and only once.
     """
+    once = "bands" in nodes.columns
+
     def bits(sketches: np.ndarray) -> np.ndarray:
         return np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1)
 
@@ -222,10 +227,16 @@ def alike_pairs(nodes: DataFrame, partners: DataFrame, trees: int | None) -> Dat
                 left, right, near = bits(row.sketches), bits(row.partner_sketches), []
                 for at, sketch in enumerate(left):
                     others = np.flatnonzero(row.partner_labels != row.labels[at])
+                    if once:
+                        others = others[row.partners[others] > row.nodes[at]]
                     apart = np.bitwise_count(right[others] ^ sketch).sum(axis=1, dtype=np.int64)
                     close = apart <= SKETCH_LIMIT
                     near.append(np.column_stack((apart[close], np.full(close.sum(), at), others[close])))
                 apart, i, j = np.concatenate(near).T
+                if once and len(i):
+                    own, other = np.stack(row.bands)[i], np.stack(row.partner_bands)[j]
+                    first = own[np.arange(len(i)), (own == other).argmax(axis=1)] == row.band
+                    apart, i, j = apart[first], i[first], j[first]
                 pairs = np.column_stack((row.nodes[i], row.partners[j], row.labels[i], row.partner_labels[j]))
                 if trees:
                     pairs = pairs[np.argsort(apart, kind="stable")]
@@ -233,9 +244,10 @@ def alike_pairs(nodes: DataFrame, partners: DataFrame, trees: int | None) -> Dat
                 found.append(np.where(pairs[:, :1] < pairs[:, 1:2], pairs, pairs[:, [1, 0, 3, 2]]))
             yield pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b", "a_label", "b_label"])
 
-    met = blocks(nodes).join(stored(blocks(partners), "partner-blocks").toDF(
-        "band", "partners", "partner_labels", "partner_sketches"), "band")
-    return met.drop("band").mapInPandas(compare, "a long, b long, a_label long, b_label long").distinct()
+    met = blocks(nodes).join(stored(blocks(partners), "partner-blocks", within).toDF(
+        "band", "partners", "partner_labels", "partner_sketches", *["partner_bands"] * once), "band")
+    pairs = met.mapInPandas(compare, "a long, b long, a_label long, b_label long")
+    return pairs if once else pairs.distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -273,16 +285,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rounds = ((largest, first_pivots, SPANNING_TREES), (None, first_pivots, SPANNING_TREES), (None, None, SPANNING_TREES),
               (None, None, None))
     for only, choose, trees in rounds:
-        placed = members.join(labels, "node").join(sets.select("node", "sketch"), "node")
-        split = stored(members.join(labels, "node").groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-                       .where("least < most").select("band"), "split-buckets")
-        placed = stored(placed.join(split, "band"), "split-members")
-        nodes_now = placed.join(only, ["node", "band"], "left_semi") if only else placed
-        pairs = stored(alike_pairs(nodes_now, choose(placed) if choose else placed, trees), "candidate-pairs")
-        links = confirmed(pairs, sets).join(pairs, ["a", "b"])
-        merged = connected_components(links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
-        labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")
-                        .select("node", F.coalesce("merged", "label").alias("label")), "labels")
+        with passing_tables(docs.sparkSession, "comparison") as folder:
+            split = stored(members.join(labels, "node").groupBy("band").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+                           .where("least < most").select("band"), "split-buckets", folder)
+            placed = members.join(split, "band").join(labels, "node")
+            # The last round may find very many pairs, most of them in several buckets.
+            details = sets.select("node", "sketch") if trees else sets.select("node", "sketch").join(nodes.select("node", "bands"), "node")
+            placed = stored(placed.join(details, "node"), "split-members", folder)
+            nodes_now = placed.join(only, ["node", "band"], "left_semi") if only else placed
+            pairs = stored(alike_pairs(nodes_now, choose(placed) if choose else placed, trees, folder), "candidate-pairs", folder)
+            links = confirmed(pairs, sets).join(pairs, ["a", "b"])
+            merged = connected_components(links.select(F.col("a_label").alias("a"), F.col("b_label").alias("b")))
+            labels = stored(labels.join(merged.toDF("label", "merged"), "label", "left")
+                            .select("node", F.coalesce("merged", "label").alias("label")), "labels")
 
     labelled = stored(nodes.select("node", "doc_id").join(labels, "node", "left")
                       .select("node", "doc_id", F.coalesce("label", "node").alias("label")), "labelled-sets")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import numpy as np
 
 from spendcast.llm.components import connected_components
@@ -9,6 +11,7 @@ from spendcast.llm.decontamination import benchmark_passages
 from spendcast.llm.near_duplicates import alike_pairs, near_duplicates, shingle_sets
 from spendcast.llm.neighbours import nearest_neighbours
 from spendcast.llm.repeated_text import split_known, without_repeats
+from spendcast.session import checkpoint_root
 
 DOCS = "doc_id long, text string, NODE string"
 
@@ -73,6 +76,25 @@ def test_candidates_of_a_large_group_grow_with_its_size(spark):
     assert {r.component_id for r in near_duplicates(docs(spark, rows)).collect()} == {0}
 
 
+def test_pairs_with_several_common_buckets_are_found_once(spark):
+    random = np.random.default_rng(15)
+    base = words(random, 400)
+    sets = shingle_sets(docs(spark, [(i, " ".join([*base, f"end{i}"])) for i in range(300)]))
+    placed = sets.selectExpr("explode(array(1L, 2L, 3L)) AS band", "node", "node AS label", "sketch", "array(1L, 2L, 3L) AS bands")
+    pairs = alike_pairs(placed, placed, None)
+    assert pairs.count() == pairs.distinct().count() == 300 * 299 // 2
+
+
+def test_near_duplicates_leave_no_compared_buckets_behind(spark):
+    random = np.random.default_rng(16)
+    base = words(random, 100)
+    rows = [(i, " ".join([*base, f"end{i}"])) for i in range(5)]
+    folder = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = set(folder.rglob("split-members*"))
+    assert {r.component_id for r in near_duplicates(docs(spark, rows)).collect()} == {0}
+    assert set(folder.rglob("split-members*")) == before
+
+
 def test_near_copies_of_every_text_of_an_id_are_linked(spark):
     random = np.random.default_rng(11)
     texts = [words(random, 80) for _ in range(6)]
